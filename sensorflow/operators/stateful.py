@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from sensorflow.functions.timefmt import epoch_seconds
 from sensorflow.operators.ordered import SEG, carries, segment, segment_window, with_carries
+from sensorflow.session import ship_package
 
 ORDER = ("arrival_ts", "stream", "shard", "seq")
 
@@ -91,6 +92,7 @@ def ewma(readings: DataFrame, alpha: float = 0.2, partitions: int | None = None)
         pdf["_v1"] = float(vals[0]) if len(vals) else None
         return pdf
 
+    ship_package(seg.sparkSession)
     loc = seg.groupBy("device_id", SEG).applyInPandas(local, local_schema)
     beta = 1.0 - alpha
 

@@ -1,0 +1,89 @@
+"""Event-time windows on the payload's own timestamp, bounded by a watermark."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorflow.functions.timefmt import parse_event_ts
+from sensorflow.operators.readings import decode_all, positive
+from sensorflow.schemas import RECORD_KEY
+from sensorflow.sinks import tables as tb
+from sensorflow.streaming.jobs import (
+    checkpoint_dir,
+    heartbeat_dir,
+    heartbeat_stream,
+    with_heartbeat,
+    write_heartbeat,
+)
+
+
+def event_time_windows(
+    feed: DataFrame,
+    heartbeat: DataFrame | None,
+    delay: str = "7 hours",
+    size: str = "1 minute",
+) -> DataFrame:
+    """Per sensor type and window of ``event_ts``; rows later than ``delay`` may be dropped.
+
+    The watermark trails the greatest event time seen by ``delay``; window state
+    is dropped once the watermark passes a window's end, which is also when the
+    window is emitted. Heartbeat rows carry their arrival time as event time.
+    """
+    env = with_heartbeat(feed, heartbeat)
+    dec = decode_all(env).withColumn(
+        "event_ts", F.when(F.col("_hb"), F.col("arrival_ts")).otherwise(parse_event_ts(F.col("_timestamp")))
+    )
+    keep = (
+        F.col("_reason").isNull()
+        & positive(F.col("_value"))
+        & F.col("_sensor_type").isNotNull()
+        & F.col("event_ts").isNotNull()
+    ) | F.col("_hb")
+    rows = dec.filter(keep).withWatermark("event_ts", delay).dropDuplicates([*RECORD_KEY, "event_ts"])
+    value = F.when(~F.col("_hb"), F.col("_value").cast("double"))
+    return (
+        rows.groupBy(F.col("_sensor_type").alias("sensor_type"), F.window("event_ts", size).alias("w"))
+        .agg(F.avg(value).alias("avg_value"), F.count(value).alias("event_count"))
+        .select(
+            "sensor_type",
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "avg_value",
+            "event_count",
+        )
+    )
+
+
+def _writer(root: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tb.write_batch(batch.filter(F.col("event_count") > 0), tb.table_dir(root, tb.WINDOWS), batch_id)
+
+    return write
+
+
+def run_event_time_windows(
+    spark: SparkSession, feed: DataFrame, root: str, delay: str = "7 hours", size: str = "1 minute"
+) -> DataFrame:
+    """Run event-time windows over the available input, close them, return the windows."""
+    tb.ensure_tables(spark, root, (tb.WINDOWS,))
+    hb = heartbeat_dir(root)
+    write_heartbeat(spark, hb, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
+
+    def run() -> None:
+        (
+            event_time_windows(feed, heartbeat_stream(spark, hb), delay=delay, size=size)
+            .writeStream.outputMode("append")
+            .foreachBatch(_writer(root))
+            .option("checkpointLocation", checkpoint_dir(root, "event_windows"))
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
+
+    run()
+    write_heartbeat(spark, hb)
+    run()
+    return tb.read_rows(spark, tb.table_dir(root, tb.WINDOWS), tb.WINDOWS_SCHEMA)
