@@ -1,0 +1,99 @@
+"""Event-time windows with a short allowed delay, and a report of dropped rows.
+
+Two queries read the same input with the same micro-batch sizes. The window
+query is Spark's own event-time aggregation, which drops a row when the
+watermark has already passed the end of its window. The report query applies
+that same rule batch by batch: it carries the greatest event time seen in
+earlier batches (stored per batch, so a restart resumes it) and writes every
+row whose window ended at or before ``max_seen - delay``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sensorflow.functions.timefmt import parse_event_ts
+from sensorflow.operators.readings import positive
+from sensorflow.sinks import tables as tb
+from sensorflow.streaming.event_time import event_time_windows
+from sensorflow.streaming.jobs import checkpoint_dir, deduplicated_decoded
+
+DROPPED = "dropped_late"
+DROPPED_SCHEMA = T.StructType([
+    T.StructField("stream", T.StringType()),
+    T.StructField("shard", T.StringType()),
+    T.StructField("seq", T.StringType()),
+    T.StructField("device_id", T.StringType()),
+    T.StructField("sensor_type", T.StringType()),
+    T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("event_ts", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("watermark", T.TimestampType()),
+])
+MAX_SEEN = "max_event_ts"
+MAX_SEEN_SCHEMA = T.StructType([T.StructField("max_event_ts", T.TimestampType())])
+
+
+def _interval_seconds(delay: str) -> float:
+    n, unit = delay.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return float(n) * scale
+
+
+def _report_writer(spark: SparkSession, root: str, delay: str, size: str):
+    delay_s = _interval_seconds(delay)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        prev = tb.read_rows(spark, tb.table_dir(root, MAX_SEEN), MAX_SEEN_SCHEMA)
+        seen = prev.agg(F.max("max_event_ts")).first()[0]
+        rows = batch.filter(
+            F.col("_reason").isNull() & positive(F.col("_value")) & F.col("_sensor_type").isNotNull()
+        ).withColumn("event_ts", parse_event_ts(F.col("_timestamp"))).filter(F.col("event_ts").isNotNull())
+        rows = rows.withColumn("window_end", F.window("event_ts", size).end).persist()
+        try:
+            if seen is not None:
+                mark = seen - dt.timedelta(seconds=delay_s)
+                dropped = rows.filter(F.col("window_end") <= F.lit(mark)).select(
+                    "stream", "shard", "seq",
+                    F.col("_device_id").alias("device_id"), F.col("_sensor_type").alias("sensor_type"),
+                    "arrival_ts", "event_ts", "window_end", F.lit(mark).cast("timestamp").alias("watermark"),
+                )
+                tb.write_batch(dropped, tb.table_dir(root, DROPPED), batch_id)
+            newest = rows.agg(F.max("event_ts").alias("max_event_ts"))
+            tb.write_batch(newest.filter(F.col("max_event_ts").isNotNull()), tb.table_dir(root, MAX_SEEN), batch_id)
+        finally:
+            rows.unpersist()
+
+    return write
+
+
+def run_late_report(
+    spark: SparkSession, feed: DataFrame, root: str, delay: str = "5 minutes", size: str = "1 minute"
+) -> DataFrame:
+    """Run windows and the dropped-row report over the available input; return the report."""
+    tb.ensure_tables(spark, root, (tb.WINDOWS,))
+    tb.create_if_absent(spark, tb.table_dir(root, DROPPED), DROPPED_SCHEMA)
+    tb.create_if_absent(spark, tb.table_dir(root, MAX_SEEN), MAX_SEEN_SCHEMA)
+
+    def write_windows(batch: DataFrame, batch_id: int) -> None:
+        tb.write_batch(batch.filter(F.col("event_count") > 0), tb.table_dir(root, tb.WINDOWS), batch_id)
+
+    windows = (
+        event_time_windows(feed, None, delay=delay, size=size)
+        .writeStream.outputMode("append").foreachBatch(write_windows)
+        .option("checkpointLocation", checkpoint_dir(root, "late_windows"))
+        .trigger(availableNow=True).start()
+    )
+    windows.awaitTermination()
+    report = (
+        deduplicated_decoded(feed)
+        .writeStream.foreachBatch(_report_writer(spark, root, delay, size))
+        .option("checkpointLocation", checkpoint_dir(root, "late_report"))
+        .trigger(availableNow=True).start()
+    )
+    report.awaitTermination()
+    return tb.read_rows(spark, tb.table_dir(root, DROPPED), DROPPED_SCHEMA)
