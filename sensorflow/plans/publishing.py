@@ -36,9 +36,13 @@ def sink_keyed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "sink_keyed_stream")
     published = publishing.publish_measurements(*_meas(spark, data_dir))
     status = publish(published, lambda: DirectoryStreamClient(root))
-    failed = status.filter(~F.col("ok")).limit(5).collect()
-    if failed:
-        raise RuntimeError(f"{len(failed)}+ records failed to send, e.g. {failed[0].error}")
+    # Aggregating the statuses runs every send task, then reports any failure.
+    summary = status.agg(
+        F.count(F.when(~F.col("ok"), 1)).alias("failed"),
+        F.first(F.when(~F.col("ok"), F.col("error")), ignorenulls=True).alias("error"),
+    ).first()
+    if summary.failed:
+        raise RuntimeError(f"{summary.failed} records failed to send, e.g. {summary.error}")
     return read_published(spark, root)
 
 
