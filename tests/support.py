@@ -19,14 +19,17 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def duckdb_rows(sql: str, data_dir: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of a query over the folder's tables, nulls kept apart from NaN."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v):
@@ -75,9 +78,9 @@ def compare_rows(spark_df, sql: str, data_dir: str, rel: float = 1e-6) -> None:
     """Assert that a Spark DataFrame and a DuckDB query return the same multiset of rows."""
     cols = spark_df.columns
     got = [tuple(_norm(x) for x in r) for r in spark_df.collect()]
-    exp_df = duckdb_rows(sql, data_dir)
-    assert list(exp_df.columns) == cols, f"columns differ: {list(exp_df.columns)} vs {cols}"
-    exp = [tuple(_norm(x) for x in r) for r in exp_df.itertuples(index=False, name=None)]
+    exp_cols, exp_rows = duckdb_rows(sql, data_dir)
+    assert exp_cols == cols, f"columns differ: {exp_cols} vs {cols}"
+    exp = [tuple(_norm(x) for x in r) for r in exp_rows]
     assert len(got) == len(exp), f"row counts differ: spark {len(got)} vs reference {len(exp)}"
     got.sort(key=_row_key)
     exp.sort(key=_row_key)
