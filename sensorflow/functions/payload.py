@@ -53,29 +53,28 @@ _STRICT_JSON = {
 # A decimal number, or NaN / Infinity spelled out, as the value text may hold.
 NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(NaN|[+-]?Infinity)$"
 
-# The whole payload must be a single object: opening and closing brace with only
-# JSON whitespace around them, so trailing text after a parsed prefix is rejected.
-_ONE_OBJECT = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
+# JSON whitespace at either end of a payload; once it is removed, the payload
+# must start with "{" and end with "}", so text after a parsed object is rejected.
+_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 
-def parse_payload(payload: Column) -> Column:
-    """Decode a binary or string payload column into a struct.
-
-    The struct holds the five reading fields (``value`` as float) and ``reason``,
-    which is null for an accepted payload and one of :data:`DECODE_REASONS`
-    otherwise. Field values of rejected payloads are not meaningful.
-    """
+def parse_steps(payload: Column) -> tuple[Column, Column, Column]:
+    """The two JSON parses of a payload: (text, parsed struct, key list)."""
     text = payload.cast("string")
-    parsed = F.from_json(text, _PARSE_SCHEMA, _STRICT_JSON)
-    keys = F.json_object_keys(text)
+    return text, F.from_json(text, _PARSE_SCHEMA, _STRICT_JSON), F.json_object_keys(text)
+
+
+def classify(text: Column, parsed: Column, keys: Column) -> Column:
+    """Decoded struct from the parse results of :func:`parse_steps`."""
     allowed = F.array(*[F.lit(name) for name in READING_FIELDS])
     value_text = parsed["value"]
-
+    stripped = F.regexp_replace(text, _EDGE_SPACE, "")
+    one_object = stripped.startswith("{") & stripped.endswith("}")
     malformed = (
         text.isNull()
         | parsed.isNull()
         | parsed[_CORRUPT].isNotNull()
-        | ~text.rlike(_ONE_OBJECT)
+        | ~one_object
     )
     unknown = F.coalesce(F.size(F.array_except(keys, allowed)) > 0, F.lit(True))
     bad_value = value_text.isNotNull() & ~value_text.rlike(NUMERIC_TEXT)
@@ -98,6 +97,18 @@ def parse_payload(payload: Column) -> Column:
     )
 
 
+def parse_payload(payload: Column) -> Column:
+    """Decode a binary or string payload column into a struct.
+
+    The struct holds the five reading fields (``value`` as float) and ``reason``,
+    which is null for an accepted payload and one of :data:`DECODE_REASONS`
+    otherwise. Field values of rejected payloads are not meaningful. For whole
+    tables prefer :func:`sensorflow.operators.readings.decode_all`, which makes
+    sure each payload is parsed once.
+    """
+    return classify(*parse_steps(payload))
+
+
 def encode_payload(
     device_id: Column, timestamp: Column, sensor_type: Column, value: Column, unit: Column
 ) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.functions.payload import encode_payload, parse_payload
+from sensorflow.functions.payload import classify, encode_payload, parse_steps
 from sensorflow.schemas import READING_COLUMNS, READING_FIELDS, RECORD_KEY, SENSOR_STREAMS
 
 
@@ -38,16 +38,23 @@ def distinct_records(
     """
     if df.isStreaming and event_time is not None:
         return df.withWatermark(event_time, delay).dropDuplicates([*key, event_time])
-    return df.dropDuplicates(list(key))
+    # Rows sharing a key are identical copies, so collapsing equal rows is the
+    # same as keeping one row per key, and runs as a hash aggregate on the rows.
+    return df.distinct()
 
 
 def decode_all(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Every input row with its decoded fields and ``reason`` (null when accepted)."""
-    decoded = feed.withColumn("_decoded", parse_payload(F.col(payload_col)))
-    return decoded.select(
-        *[c for c in feed.columns],
-        *[F.col(f"_decoded.{name}").alias(f"_{name}") for name in (*READING_FIELDS, "reason")],
-    )
+    """Every input row with its decoded fields and ``reason`` (null when accepted).
+
+    The parse results feed a generator (``inline`` of a one-element array), so
+    later filters on the decoded fields are not pushed below it and each payload
+    is parsed exactly once, however many decoded columns are used downstream.
+    """
+    text, parsed, keys = parse_steps(F.col(payload_col))
+    staged = feed.select(*feed.columns, text.alias("_text"), parsed.alias("_parsed"), keys.alias("_keys"))
+    fields = classify(F.col("_text"), F.col("_parsed"), F.col("_keys"))
+    renamed = F.struct(*[fields[name].alias(f"_{name}") for name in (*READING_FIELDS, "reason")])
+    return staged.select(*feed.columns, F.inline(F.array(renamed)))
 
 
 def _accepted(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -105,12 +112,18 @@ def filter_positive(readings: DataFrame) -> DataFrame:
     return readings.filter(positive())
 
 
-def positive_readings(feed: DataFrame, streams: Iterable[str] | None = None) -> DataFrame:
+def positive_readings(
+    feed: DataFrame, streams: Iterable[str] | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Distinct decoded records with positive values: the input of every sink.
 
-    The filter runs before de-duplication, so the shuffle carries only kept rows.
+    The filter runs before de-duplication, so the shuffle carries only kept rows;
+    ``columns`` narrows the rows to the record key and the named columns first.
     """
     kept = filter_positive(decoded_rows(only_streams(feed, streams)))
+    if columns is not None:
+        wanted = [*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY]]
+        return distinct_records(kept.select(*wanted))
     return distinct_records(kept).select(*READING_COLUMNS)
 
 

@@ -62,24 +62,32 @@ def encode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- summaries ---------------------------------------------------------------
 
 
+SUMMARY_COLUMNS = ("arrival_ts", "sensor_type", "value")
+
+
+def summary_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive readings narrowed to what the type summaries use."""
+    return readings.positive_readings(feed(spark, data_dir), columns=SUMMARY_COLUMNS)
+
+
 def minute_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average and count of positive readings per sensor type and arrival minute."""
-    return windows.minute_summary(positive(spark, data_dir))
+    return windows.minute_summary(summary_input(spark, data_dir))
 
 
 def group_by_sensor_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of positive readings per payload sensor type."""
-    return windows.group_by_sensor_type(positive(spark, data_dir))
+    return windows.group_by_sensor_type(summary_input(spark, data_dir))
 
 
 def window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of positive readings per sensor type and arrival hour."""
-    return windows.window_avg(positive(spark, data_dir), size="1 hour")
+    return windows.window_avg(summary_input(spark, data_dir), size="1 hour")
 
 
 def window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of positive readings per sensor type and arrival hour."""
-    return windows.window_count(positive(spark, data_dir), size="1 hour")
+    return windows.window_count(summary_input(spark, data_dir), size="1 hour")
 
 
 def window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +144,7 @@ def top_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.hourly_percentiles(positive(spark, data_dir))
+    return analytics.hourly_percentiles(summary_input(spark, data_dir))
 
 
 def approx_quantiles_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
