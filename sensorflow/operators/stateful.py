@@ -93,7 +93,9 @@ def ewma(readings: DataFrame, alpha: float = 0.2, partitions: int | None = None)
         return pdf
 
     ship_package(seg.sparkSession)
-    loc = seg.groupBy("device_id", SEG).applyInPandas(local, local_schema)
+    # The pandas pass feeds both the carries and the final rows; storing it once
+    # in the checkpoint folder keeps it from running twice.
+    loc = seg.groupBy("device_id", SEG).applyInPandas(local, local_schema).checkpoint(eager=True)
     beta = 1.0 - alpha
 
     def fold(state, r):
