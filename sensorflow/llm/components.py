@@ -1,9 +1,9 @@
 """Connected components of a link table, computed by contraction.
 
 Each round every node points to its smallest neighbour (or itself), pointers are
-followed twice, and links are renamed to the pointers' ends. Links inside one
-merged group vanish, so the table shrinks geometrically; a star collapses in one
-round. Only aggregates and equi-joins are used, so a node with very many links is
+followed to their ends by doubling, and links are renamed to those ends. Links inside
+one merged group vanish, so the table shrinks geometrically; a star or a rising chain
+collapses in one round. Only aggregates and equi-joins are used, so a node with very many links is
 combined before the shuffle, and no list of links or members reaches the driver.
 """
 
@@ -39,8 +39,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             .select("id", F.least("id", "near").alias("up"))
             .checkpoint()
         )
-        up = nearest.alias("x").join(nearest.alias("y"), F.col("x.up") == F.col("y.id"), "left")
-        up = up.select(F.col("x.id").alias("id"), F.coalesce("y.up", "x.up").alias("up")).checkpoint()
+        up, moved = nearest, True
+        while moved:
+            to = up.select(F.col("id").alias("up"), F.col("up").alias("next"))
+            further = up.join(to, "up").select("id", F.col("next").alias("up"), (F.col("next") < F.col("up")).alias("moved")).checkpoint()
+            up, moved = further.select("id", "up"), not further.filter("moved").isEmpty()
         if members is None:
             members = up.select("id", F.col("up").alias("component"))
         else:
