@@ -56,8 +56,9 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     The last column, ``removed_runs``, is null where nothing was removed; it takes
     the place of an input column of that name. Rows are never dropped.
     """
-    runs = repeated_runs(docs, id_col, text_col).select(F.col(id_col).alias("_id"), F.col("runs").alias("removed_runs"))
-    joined = docs.drop("removed_runs").join(runs, F.col(id_col) == F.col("_id"), "left").drop("_id")
+    runs = repeated_runs(docs, id_col, text_col).withColumnRenamed("runs", "removed_runs")
+    kept_columns = [c for c in docs.columns if c != "removed_runs"]
+    joined = docs.select(kept_columns).join(runs, id_col, "left").select(*kept_columns, "removed_runs")
     cuts = F.col("removed_runs")
     starts = F.concat(F.array(F.lit(0)), F.transform(cuts, lambda r: r["to"]))
     ends = F.concat(F.transform(cuts, lambda r: r["from"]), F.array(F.size(split_lines(F.col(text_col)))))

@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,6 +172,18 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     return rows.mapInArrow(run, f"id {kind}, score double, evidence {near}").withColumnRenamed("id", id_col)
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that score ``least`` or more; columns stay as they are."""
+    ship_package(docs.sparkSession)
+    held = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def scored(text: pd.Series) -> pd.Series:
+        return pd.Series([held.value.score(t)[0] for t in text], dtype=float)
+
+    return docs.filter(scored(F.col(text_col)) < least)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """A fifth of all documents, by checksum of the id, is never learned from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
