@@ -155,7 +155,9 @@ def repeats(docs: DataFrame) -> DataFrame:
         for b in batches:
             rows, met = [], {}
             for doc, text, shared in sorted(zip(*(c.to_pylist() for c in b.columns), strict=True), key=lambda r: r[0]):
-                raw = (text or "").encode("utf-8", "replace")
+                if not shared:
+                    continue
+                raw = text.encode("utf-8", "replace")
                 seed, place, start, end = anchors(raw)
                 at = np.flatnonzero(np.isin(seed, np.array(shared, np.int64)))
                 for s, a, i, j in zip(seed[at].tolist(), place[at].tolist(), start[at].tolist(), end[at].tolist(), strict=True):
@@ -208,7 +210,7 @@ def repeats(docs: DataFrame) -> DataFrame:
         close()
         yield batch()
 
-    rows = docs.join(shared_seeds(docs), "id").select("id", "text", "seeds")
+    rows = docs.join(shared_seeds(docs), "id", "left").select("id", "text", "seeds")  # as in the last join, so both share one exchange
     rows = rows.mapInArrow(emit, "deal long, seed long, around binary, id long, start long, anchor long, length long")
     rows = rows.repartition("deal").sortWithinPartitions("seed", "around", "id", "start").drop("deal")
     return rows.mapInArrow(settle, "repeat long, id long, from long, to long, first boolean")
