@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.session import checkpoint_root
+from sensorflow.llm.scratch import Scratch
 from sensorflow.sources.tables import read_table
 
 START, END = "<|im_start|>", "<|im_end|>\n"
@@ -51,13 +51,12 @@ def best_branches(nodes: DataFrame, branches: int | None = 1) -> DataFrame:
     keeps all. A parent that is null or missing makes its child a root; a null
     score counts 0; messages on a cycle, or below one, have no root and no path.
     """
-    checkpoint_root(nodes.sparkSession)
+    keep = Scratch(nodes.sparkSession, "branches").keep
     base = nodes.select("tree", "node", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"))
     known = base.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
-    level = (
+    level = keep(
         base.join(known, ["tree", "parent"], "left")
         .select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"), "total", F.when(F.col("known"), 1).otherwise(0).cast("long").alias("depth"))
-        .checkpoint()
     )
     parents = level.select("tree", F.col("up").alias("node")).filter("node is not null").distinct()
     leaves = level.join(parents, ["tree", "node"], "left_anti").select("tree", "node")
@@ -65,14 +64,13 @@ def best_branches(nodes: DataFrame, branches: int | None = 1) -> DataFrame:
     while reach <= most and not level.filter("up is not null").isEmpty():
         levels.append((reach, level.filter("up is not null").select("tree", "node", "up")))
         above = level.select("tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("total").alias("t2"), F.col("depth").alias("d2"))
-        level = (
+        level = keep(
             level.join(above, ["tree", "up"], "left")
             .select(
                 "tree", "node", F.col("up2").alias("up"),
                 (F.col("total") + F.coalesce("t2", F.lit(0.0))).alias("total"),
                 (F.col("depth") + F.coalesce("d2", F.lit(0))).alias("depth"),
             )
-            .checkpoint()
         )
         reach *= 2
     paths = level.filter("up is null").join(leaves, ["tree", "node"])
@@ -103,7 +101,7 @@ def format_threads(messages: DataFrame, branches: int | None = 1, learn: str = "
     value and must fit in a task's memory.
     """
     one = messages.groupBy("tree", "node").agg(F.min(F.struct("parent", "role", "text", "score")).alias("m"))
-    one = one.select("tree", "node", "m.*").checkpoint()
+    one = Scratch(messages.sparkSession, "messages").keep(one.select("tree", "node", "m.*"))
     shown = one.select(
         "tree", "node",
         F.concat(F.lit(START), escape_role(F.coalesce("role", F.lit(""))), F.lit("\n")).alias("head"),

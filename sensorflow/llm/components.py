@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.session import checkpoint_root
+from sensorflow.llm.scratch import Scratch
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -21,43 +21,33 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Rows with a null end and links of a node to itself are ignored. Repeated and
     mirrored links count once. An empty table gives an empty result.
     """
-    checkpoint_root(links.sparkSession)
-    edges = (
+    keep = Scratch(links.sparkSession, "components").keep
+    edges = keep(
         links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b"))
         .filter("a <> b")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
-        .checkpoint()
     )
     ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
     members = None
     while not edges.isEmpty():
-        nearest = (
-            edges.select(ends.alias("e"))
-            .groupBy(F.col("e.a").alias("id"))
-            .agg(F.min("e.b").alias("near"))
-            .select("id", F.least("id", "near").alias("up"))
-            .checkpoint()
-        )
-        up, moved = nearest, True
+        nearest = edges.select(ends.alias("e")).groupBy(F.col("e.a").alias("id")).agg(F.min("e.b").alias("near"))
+        up, moved = keep(nearest.select("id", F.least("id", "near").alias("up"))), True
         while moved:
             to = up.select(F.col("id").alias("up"), F.col("up").alias("next"))
-            further = up.join(to, "up").select("id", F.col("next").alias("up"), (F.col("next") < F.col("up")).alias("moved")).checkpoint()
+            further = keep(up.join(to, "up").select("id", F.col("next").alias("up"), (F.col("next") < F.col("up")).alias("moved")))
             up, moved = further.select("id", "up"), not further.filter("moved").isEmpty()
         if members is None:
             members = up.select("id", F.col("up").alias("component"))
         else:
-            members = members.join(up.select(F.col("id").alias("component"), "up"), "component", "left").select(
-                "id", F.coalesce("up", "component").alias("component")
-            )
-        members = members.checkpoint()
+            renamed = up.select(F.col("id").alias("component"), "up")
+            members = keep(members.join(renamed, "component", "left").select("id", F.coalesce("up", "component").alias("component")))
         left = up.select(F.col("id").alias("a"), F.col("up").alias("ua"))
         right = up.select(F.col("id").alias("b"), F.col("up").alias("ub"))
-        edges = (
+        edges = keep(
             edges.join(left, "a").join(right, "b").filter("ua <> ub")
             .select(F.least("ua", "ub").alias("a"), F.greatest("ua", "ub").alias("b"))
             .distinct()
-            .checkpoint()
         )
     if members is None:
         return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
