@@ -64,14 +64,12 @@ def best_branches(nodes: DataFrame, branches: int | None = 1) -> DataFrame:
     while reach <= most and not level.filter("up is not null").isEmpty():
         levels.append((reach, level.filter("up is not null").select("tree", "node", "up")))
         above = level.select("tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("total").alias("t2"), F.col("depth").alias("d2"))
-        level = keep(
-            level.join(above, ["tree", "up"], "left")
-            .select(
-                "tree", "node", F.col("up2").alias("up"),
-                (F.col("total") + F.coalesce("t2", F.lit(0.0))).alias("total"),
-                (F.col("depth") + F.coalesce("d2", F.lit(0))).alias("depth"),
-            )
+        further = level.filter("up is not null").join(above, ["tree", "up"], "left").select(
+            "tree", "node", F.col("up2").alias("up"),
+            (F.col("total") + F.coalesce("t2", F.lit(0.0))).alias("total"),
+            (F.col("depth") + F.coalesce("d2", F.lit(0))).alias("depth"),
         )
+        level = keep(level.filter("up is null").unionByName(further))  # paths that end here are done
         reach *= 2
     paths = level.filter("up is null").join(leaves, ["tree", "node"])
     order = Window.partitionBy("tree").orderBy(F.desc("total"), "node")
@@ -79,7 +77,7 @@ def best_branches(nodes: DataFrame, branches: int | None = 1) -> DataFrame:
     if branches is not None:
         paths = paths.filter(F.col("branch") <= branches)
     steps = paths.select("tree", "branch", F.col("total").alias("branch_score"), "node", F.col("depth").alias("step"))
-    for reach, jump in levels:
+    for reach, jump in reversed(levels):  # long jumps first, so that few rows pass through many joins
         here = F.struct("node", "step")
         there = F.struct(F.col("up").alias("node"), (F.col("step") - reach).alias("step"))
         steps = (
