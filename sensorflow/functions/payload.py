@@ -51,7 +51,10 @@ _STRICT_JSON = {
 }
 
 # A decimal number, or NaN / Infinity spelled out, as the value text may hold.
-NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(NaN|[+-]?Infinity)$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^(NaN|[+-]?Infinity)\z"
+
+# How the JSON reader hands over a number in a text field: rewritten, not as sent.
+_REWRITTEN = r'^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z|^"-?Infinity"\z'
 
 # JSON whitespace at either end of a payload; once it is removed, the payload
 # must start with "{" and end with "}", so text after a parsed object is rejected.
@@ -64,10 +67,25 @@ def parse_steps(payload: Column) -> tuple[Column, Column, Column]:
     return text, F.from_json(text, _PARSE_SCHEMA, _STRICT_JSON), F.json_object_keys(text)
 
 
+def _as_sent(text: Column, name: str, value: Column) -> Column:
+    """A number keeps its JSON text, such as ``1.50``; everything else is left alone."""
+    sent = F.regexp_extract(text, rf'(?s).*"{name}"\s*:\s*(-?[0-9][0-9.eE+\-]*)\s*[,}}]', 1)
+    same = sent.try_cast("double") == F.replace(value, F.lit('"'), F.lit("")).try_cast("double")
+    return F.when(value.rlike(_REWRITTEN), F.when(same, sent).otherwise(value)).otherwise(value)
+
+
+def _one_value(text: Column) -> Column:
+    """No text follows the object. Only a second closing brace can hide some."""
+    braces = F.char_length(text) - F.char_length(F.replace(text, F.lit("}"), F.lit("")))
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"r":'), text, F.lit("}")))) == 1
+    return F.when(braces > 1, F.coalesce(in_array & in_object, F.lit(False))).otherwise(True)
+
+
 def classify(text: Column, parsed: Column, keys: Column) -> Column:
     """Decoded struct from the parse results of :func:`parse_steps`."""
     allowed = F.array(*[F.lit(name) for name in READING_FIELDS])
-    value_text = parsed["value"]
+    value_text = F.when(parsed["value"].startswith('"'), _as_sent(text, "value", parsed["value"])).otherwise(parsed["value"])
     stripped = F.regexp_replace(text, _EDGE_SPACE, "")
     one_object = stripped.startswith("{") & stripped.endswith("}")
     malformed = (
@@ -75,6 +93,8 @@ def classify(text: Column, parsed: Column, keys: Column) -> Column:
         | parsed.isNull()
         | parsed[_CORRUPT].isNotNull()
         | ~one_object
+        | ~F.is_valid_utf8(text)
+        | ~_one_value(text)
     )
     unknown = F.coalesce(F.size(F.array_except(keys, allowed)) > 0, F.lit(True))
     bad_value = value_text.isNotNull() & ~value_text.rlike(NUMERIC_TEXT)
@@ -88,11 +108,11 @@ def classify(text: Column, parsed: Column, keys: Column) -> Column:
         value_text.try_cast("float")
     )
     return F.struct(
-        parsed["device_id"].alias("device_id"),
-        parsed["timestamp"].alias("timestamp"),
-        parsed["sensor_type"].alias("sensor_type"),
+        _as_sent(text, "device_id", parsed["device_id"]).alias("device_id"),
+        _as_sent(text, "timestamp", parsed["timestamp"]).alias("timestamp"),
+        _as_sent(text, "sensor_type", parsed["sensor_type"]).alias("sensor_type"),
         value.alias("value"),
-        parsed["unit"].alias("unit"),
+        _as_sent(text, "unit", parsed["unit"]).alias("unit"),
         reason.alias("reason"),
     )
 

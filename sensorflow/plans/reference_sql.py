@@ -9,8 +9,10 @@ against a second implementation rather than against itself.
 
 from __future__ import annotations
 
-from sensorflow.functions.payload import NUMERIC_TEXT
-from sensorflow.functions.timefmt import ISO_INSTANT
+# A number as text: digits with an optional point and exponent, or a special float.
+NUMBER = "[-+]?(\\d+\\.?\\d*|\\.\\d+)([eE][-+]?\\d+)?|NaN|[-+]?Infinity"
+# Date, time to the second, up to six decimals, and Z or an offset.
+INSTANT = "\\d{4}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d(\\.\\d{1,6})?(Z|[-+]\\d\\d:\\d\\d)"
 
 # One row per distinct stream record with its decoded fields and the reason it
 # is rejected (null when accepted).
@@ -50,7 +52,7 @@ decoded AS (
          f.device_id, f."timestamp", f.sensor_type, f.unit,
          CASE WHEN NOT v.is_obj OR coalesce(f.bare, false) THEN 'malformed'
               WHEN coalesce(f.unknown, false) THEN 'unknown_field'
-              WHEN f.value_text IS NOT NULL AND NOT regexp_full_match(f.value_text, '{NUMERIC_TEXT}') THEN 'bad_value'
+              WHEN f.value_text IS NOT NULL AND NOT regexp_full_match(f.value_text, '{NUMBER}') THEN 'bad_value'
          END AS reason,
          CASE WHEN f.value_text IS NULL THEN 0.0::FLOAT ELSE try_cast(f.value_text AS FLOAT) END AS value
   FROM valid v LEFT JOIN fields f USING (stream, shard, seq)
@@ -63,7 +65,7 @@ positive AS (
   SELECT * FROM readings WHERE value > 0 AND NOT isnan(value)
 ),
 timed AS (
-  SELECT *, CASE WHEN regexp_full_match("timestamp", '{ISO_INSTANT}')
+  SELECT *, CASE WHEN regexp_full_match("timestamp", '{INSTANT}')
                  THEN try_cast("timestamp" AS TIMESTAMPTZ) END AS event_ts
   FROM positive
 )

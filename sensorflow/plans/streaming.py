@@ -23,10 +23,10 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute arrival windows, each emitted once on close; the last closes on idle."""
+    """One-minute arrival windows over everything that has landed, each once."""
     root = new_run_dir(spark, "window_tumbling")
     tb.ensure_tables(spark, root, (tb.WINDOWS, tb.LATEST_AVG, tb.LATEST_COUNT))
-    jobs.run_windows_until_closed(spark, _feed_stream(spark, data_dir), root)
+    jobs.run_minutes(spark, _feed_stream(spark, data_dir), root)
     return jobs.read_windows(spark, root)
 
 
@@ -150,5 +150,5 @@ def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _feed_stream(spark, data_dir)
     jobs.prepare_tables(spark, root)
     jobs.start_log_query(feed, root).awaitTermination()
-    jobs.run_windows_until_closed(spark, feed, root)
+    jobs.run_minutes(spark, feed, root)
     return reconcile(jobs.read_log(spark, root), jobs.read_windows(spark, root), fail=True)

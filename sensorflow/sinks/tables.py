@@ -16,7 +16,7 @@ added to.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +81,7 @@ SCHEMAS = {
 }
 
 BATCH_COL = "batch_id"
+DAY_COL = "record_day"
 
 
 def table_dir(root: str, name: str) -> str:
@@ -89,10 +90,14 @@ def table_dir(root: str, name: str) -> str:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when the table folder holds a committed table."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")))
+    return bool(fs.exists(hpath))
 
 
 def create_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> bool:
@@ -130,13 +135,37 @@ def write_batch(df: DataFrame, path: str, batch_id: int, attempts: int = 5, wait
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COL)
+            .partitionBy(*[c for c in (DAY_COL, BATCH_COL) if c in out.columns])
             .parquet(path)
         )
 
     with_retries(attempt, attempts, wait_s)
 
 
+def unseen(batch: DataFrame, ledger: str, key: Sequence[str], batch_id: int, clock: str = "arrival_ts") -> DataFrame:
+    """The batch's distinct records that no earlier batch of the same job has written.
+
+    ``ledger`` is a table of the keys written so far, by day of ``clock``. Copies of
+    a record share that time, so only the days that occur in the batch are read,
+    however late a record comes. The batch's own entries from a failed attempt do
+    not count, so a replay writes the same rows again. Call :func:`record_seen` once
+    the rows are stored.
+    """
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(list(key))
+    if not path_exists(spark, ledger):
+        return fresh
+    days = [r[0] for r in batch.select(F.to_date(clock)).distinct().collect()]
+    schema = T.StructType([*(batch.schema[k] for k in key), T.StructField(DAY_COL, T.DateType()), T.StructField(BATCH_COL, T.LongType())])
+    known = spark.read.schema(schema).parquet(ledger).filter(F.col(DAY_COL).isin(days) & (F.col(BATCH_COL) < batch_id))
+    return fresh.join(known.select(*key), list(key), "left_anti")
+
+
+def record_seen(rows: DataFrame, ledger: str, key: Sequence[str], batch_id: int, clock: str = "arrival_ts") -> None:
+    """Enter the batch's records in the ledger; a replay replaces its own entries."""
+    write_batch(rows.select(*key, F.to_date(clock).alias(DAY_COL)), ledger, batch_id)
+
+
 def with_retries(action: Callable[[], None], attempts: int = 5, wait_s: float = 0.5) -> None:
     """Run ``action``, retrying failures with a growing pause."""
     for i in range(attempts):

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from sensorflow.operators.readings import decode_all, positive
 from sensorflow.schemas import READING_FIELDS
 from sensorflow.sinks import tables as tb
-from sensorflow.streaming.jobs import checkpoint_dir
+from sensorflow.streaming.jobs import checkpoint_dir, ledger_dir
 
 TOPIC_LOG = "topic_log"
 TOPIC_QUARANTINE = "topic_quarantine"
@@ -34,15 +34,9 @@ TOPIC_QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def decoded_topic_stream(records: DataFrame, delay: str = "6 hours") -> DataFrame:
-    """Distinct non-tombstone bus records with decoded fields.
-
-    Copies of a record are identical, so they share a timestamp; the watermark
-    on it bounds the de-duplication state. Producer timestamps are not in offset
-    order, so the delay must cover their disorder.
-    """
-    live = records.filter(F.col("value").isNotNull()).withWatermark("timestamp", delay)
-    live = live.dropDuplicates(["topic", "partition", "offset", "timestamp"])
+def decoded_topic_stream(records: DataFrame) -> DataFrame:
+    """Non-tombstone bus records with decoded fields."""
+    live = records.filter(F.col("value").isNotNull())
     return decode_all(
         live.select("topic", "partition", "offset", F.col("timestamp").alias("record_ts"), "value"),
         payload_col="value",
@@ -50,8 +44,10 @@ def decoded_topic_stream(records: DataFrame, delay: str = "6 hours") -> DataFram
 
 
 def _writer(root: str):
+    ledger, key = ledger_dir(root, "topic_log"), ("topic", "partition", "offset")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = tb.unseen(batch, ledger, key, batch_id, "record_ts").persist()
         try:
             ok = batch.filter(F.col("_reason").isNull() & positive(F.col("_value"))).select(
                 "topic", "partition", "offset", "record_ts", *[F.col(f"_{f}").alias(f) for f in READING_FIELDS]
@@ -61,6 +57,7 @@ def _writer(root: str):
             )
             tb.write_batch(ok, tb.table_dir(root, TOPIC_LOG), batch_id)
             tb.write_batch(bad, tb.table_dir(root, TOPIC_QUARANTINE), batch_id)
+            tb.record_seen(batch, ledger, key, batch_id, "record_ts")
         finally:
             batch.unpersist()
 

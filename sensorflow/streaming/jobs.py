@@ -4,13 +4,17 @@ The job reads the three sensor streams, decodes and filters them, appends every
 positive reading to the log table, and keeps the latest average and count per
 sensor type. It runs as two streaming queries with their own checkpoints:
 
-* the *log query* de-duplicates records (state bounded by a watermark), appends
-  positive readings to the log, sets rejected records aside in the quarantine
-  table, and records the highest sequence number written per shard;
-* the *window query* aggregates one-minute windows in append mode, so each
-  window is emitted once, when it closes, and upserts both latest-value tables.
+* the *log query* appends positive readings to the log, sets rejected records
+  aside in the quarantine table, and records the highest sequence number written
+  per shard;
+* the *minute query* adds each batch's sums to its one-minute windows and upserts
+  both latest-value tables.
 
-Spark's watermark only moves when rows arrive, so a stream that goes quiet
+Both keep a ledger of the records written, so repeated deliveries count once and no
+record is too late: files may land in any order, also after a restart.
+
+A stream that is watched live uses the *window query* instead: it holds each window
+in memory and emits it once, when it closes. Spark's watermark only moves when rows arrive, so a stream that goes quiet
 would keep its last window open forever. A heartbeat input fixes that: the job
 unions a small heartbeat stream into the envelope *before* the watermark, the
 heartbeat passes every filter, moves the watermark, and is dropped after the
@@ -124,9 +128,15 @@ def quarantine_rows(batch: DataFrame) -> DataFrame:
     )
 
 
+def ledger_dir(root: str, query: str) -> str:
+    return f"{root.rstrip('/')}/_ledger_{query}"
+
+
 def _log_writer(root: str, quarantine: bool, strict: bool):
+    ledger = ledger_dir(root, "log")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = tb.unseen(batch, ledger, RECORD_KEY, batch_id).persist()
         try:
             if strict:
                 bad = batch.filter(F.col("_reason").isNotNull()).select("stream", "shard", "seq", "_reason").first()
@@ -138,6 +148,30 @@ def _log_writer(root: str, quarantine: bool, strict: bool):
             # Positions are recorded only after the rows are written.
             positions = batch.groupBy("stream", "shard").agg(F.max("seq").alias("last_seq"))
             tb.write_batch(positions, tb.table_dir(root, tb.OFFSETS), batch_id)
+            tb.record_seen(batch, ledger, RECORD_KEY, batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def _minute_writer(root: str, size: str):
+    ledger = ledger_dir(root, "minutes")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = tb.unseen(batch, ledger, RECORD_KEY, batch_id).persist()
+        try:
+            ok = batch.filter(F.col("_reason").isNull() & positive(F.col("_value")) & F.col("_sensor_type").isNotNull())
+            sums = ok.groupBy(F.col("_sensor_type").alias("sensor_type"), F.window("arrival_ts", size).alias("w")).agg(
+                F.avg(F.col("_value").cast("double")).alias("avg_value"), F.count("_value").alias("event_count")
+            )
+            sums = sums.select("sensor_type", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "avg_value", "event_count")
+            tb.write_batch(sums, tb.table_dir(root, tb.WINDOWS), batch_id)
+            newest = sums.groupBy("sensor_type").agg(F.max("window_start").alias("window_start"))
+            latest = read_windows(spark, root).join(newest, ["sensor_type", "window_start"], "left_semi")
+            tb.upsert_latest(latest.select("sensor_type", "avg_value", "event_count", "window_start"), root, batch_id)
+            tb.record_seen(batch, ledger, RECORD_KEY, batch_id)
         finally:
             batch.unpersist()
 
@@ -170,7 +204,7 @@ def start_log_query(
 ):
     """Start the log query; ``strict`` stops it on the first undecodable record."""
     writer = (
-        deduplicated_decoded(feed)
+        decode_all(feed.select(*ENVELOPE_COLUMNS))
         .writeStream.foreachBatch(_log_writer(root, quarantine, strict))
         .option("checkpointLocation", checkpoint_dir(root, "log"))
         .queryName(f"reading_log_{uuid.uuid4().hex[:8]}")
@@ -213,13 +247,20 @@ def run_log_ingest(spark: SparkSession, feed: DataFrame, root: str, quarantine:
     start_log_query(feed, root, quarantine=quarantine).awaitTermination()
 
 
-def run_windows_until_closed(spark: SparkSession, feed: DataFrame, root: str, size: str = "1 minute") -> None:
-    """Aggregate the available input, then close every window with a heartbeat."""
-    hb = heartbeat_dir(root)
-    write_heartbeat(spark, hb, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
-    start_window_query(feed, heartbeat_stream(spark, hb), root, size=size).awaitTermination()
-    write_heartbeat(spark, hb)
-    start_window_query(feed, heartbeat_stream(spark, hb), root, size=size).awaitTermination()
+def run_minutes(spark: SparkSession, feed: DataFrame, root: str, size: str = "1 minute") -> None:
+    """Add the available input to its windows and the latest-value tables, then stop.
+
+    Every landed record counts in its own minute, whatever order files come in;
+    input that lands later is added by the next run.
+    """
+    (
+        decode_all(feed.select(*ENVELOPE_COLUMNS))
+        .writeStream.foreachBatch(_minute_writer(root, size))
+        .option("checkpointLocation", checkpoint_dir(root, "minutes"))
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
 
 
 def run_fanout(
@@ -231,7 +272,7 @@ def run_fanout(
     """The whole job on the available input: tables, log, quarantine, summaries."""
     prepare_tables(spark, root, existing_latest)
     start_log_query(feed, root).awaitTermination()
-    run_windows_until_closed(spark, feed, root)
+    run_minutes(spark, feed, root)
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +280,11 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_windows(spark: SparkSession, root: str) -> DataFrame:
-    return tb.read_rows(spark, tb.table_dir(root, tb.WINDOWS), tb.WINDOWS_SCHEMA)
+    """One row per sensor type and window, from the sums of all batches."""
+    rows = tb.read_rows(spark, tb.table_dir(root, tb.WINDOWS), tb.WINDOWS_SCHEMA)
+    total = F.sum("event_count")
+    mean = F.when(F.count("*") == 1, F.max("avg_value")).otherwise(F.sum(F.col("avg_value") * F.col("event_count")) / total)
+    return rows.groupBy("sensor_type", "window_start", "window_end").agg(mean.alias("avg_value"), total.alias("event_count"))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -102,3 +102,28 @@ def test_encode_then_decode_round_trip(spark):
         x, y = a[k], b[k]
         assert x[:3] == y[:3] and x[4] == y[4]
         assert (math.isnan(x[3]) and math.isnan(y[3])) or x[3] == y[3]
+
+
+def test_strict_payload_edges(spark):
+    """Payloads here are deliberately corrupt or odd, made up for the test."""
+    from sensorflow.functions.payload import parse_payload
+
+    cases = [
+        (b'{"value":1} {"value":2}', "malformed", None, None),
+        (b'{"value":1}}', "malformed", None, None),
+        (b'{"value":1} junk}', "malformed", None, None),
+        (b'{"value":1}],[{"value":2}', "malformed", None, None),
+        (b'{"value":1,"unit":"\xff"}', "malformed", None, None),
+        (b'{"value":1e400}', None, float("inf"), None),
+        (b'{"value":"1.5\\n"}', "bad_value", None, None),
+        (b'{"value":1,"device_id":1.50}', None, 1.0, "1.50"),
+        (b'{"value":1,"device_id":1e2}', None, 1.0, "1e2"),
+        (b'{"value":1,"device_id":"1e2"}', None, 1.0, "1e2"),
+        (b'{"value":1,"device_id":"a}b"}', None, 1.0, "a}b"),
+    ]
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, payload binary")
+    got = {r.i: r.p for r in df.select("i", parse_payload(F.col("payload")).alias("p")).collect()}
+    for i, (payload, reason, value, device) in enumerate(cases):
+        assert got[i].reason == reason, payload
+        if reason is None:
+            assert (got[i].value, got[i].device_id) == (value, device), payload

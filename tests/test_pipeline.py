@@ -51,7 +51,7 @@ def test_streaming_windows_equal_batch_and_close_when_idle(spark, tmp_path):
         p.coalesce(1).write.mode("append").parquet(src)
     stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", "1").parquet(src)
     jobs.prepare_tables(spark, root)
-    jobs.run_windows_until_closed(spark, stream, root)
+    jobs.run_minutes(spark, stream, root)
     got = {(r.sensor_type, r.window_start): (r.avg_value, r.event_count) for r in jobs.read_windows(spark, root).collect()}
     assert got == EXPECTED
     latest = {r.sensor_type: (r.window_start, r.avg_value, r.event_count) for r in tb.latest_summary(spark, root).collect()}
