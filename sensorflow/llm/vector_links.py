@@ -119,9 +119,10 @@ def meet(a: np.ndarray, b: np.ndarray, tree_a: np.ndarray, tree_b: np.ndarray, l
 
 
 def deal(vectors: DataFrame, least: float, dtype: str) -> DataFrame:
-    """``id, n, vector, pair, side``: every vector once for each pair of blocks it takes part in.
+    """``id, n, vector, at, tree, pair, second``: every vector once for each pair of blocks it takes part in.
 
-    Pivots come from a sample of at most 4,096 vectors. Per cell only its size and
+    ``at`` is its row number in its block, ``tree`` its node at every level of the
+    block's cover tree, which is built once. Pivots come from a sample of at most 4,096 vectors. Per cell only its size and
     radius reach the driver, for at most ``PIVOTS`` cells.
     """
     spark = vectors.sparkSession
@@ -145,14 +146,20 @@ def deal(vectors: DataFrame, least: float, dtype: str) -> DataFrame:
     limit = float(apart(np.float64(least))) + SLACK
     distance = apart(pivots @ pivots.T)
     partners = [(c.cell, first[c.cell], parts[c.cell], [(first[d.cell], parts[d.cell]) for d in cells if distance[c.cell, d.cell] <= c.radius + d.radius + limit]) for c in cells]
-    table = spark.createDataFrame(partners, "cell int, first int, parts int, near array<struct<f: int, k: int>>")
+    table = F.broadcast(spark.createDataFrame(partners, "cell int, first int, parts int, near array<struct<f: int, k: int>>").coalesce(1))
+
+    def grow(block: pa.Table) -> pa.Table:
+        nodes = cover(unit(stack(block.column("vector").combine_chunks(), dtype)))
+        tree = pa.FixedSizeListArray.from_arrays(pa.array(nodes.ravel(), pa.int32()), len(RADII)).cast(pa.list_(pa.int32()))
+        return block.append_column("at", pa.array(np.arange(len(nodes)), pa.int32())).append_column("tree", tree)
+
     mine = F.col("first") + F.pmod(F.xxhash64("id", F.lit("block")), F.col("parts")).cast("int")
-    others = F.flatten(F.transform("near", lambda x: F.sequence(x["f"], x["f"] + x["k"] - 1)))
-    rows = placed.join(F.broadcast(table), "cell").select("id", "n", "vector", mine.alias("block"), others.alias("others"))
-    pair = F.explode("others").alias("other")
-    return rows.select("id", "n", "vector", "block", pair).select(
-        "id", "n", "vector", F.struct(F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")).alias("pair"), (F.col("block") > F.col("other")).alias("second")
-    )
+    blocks = placed.join(table, "cell").select("id", "n", "vector", "cell", mine.alias("block"))
+    trees = blocks.groupBy("block").applyInArrow(grow, "id long, n long, vector binary, cell int, block int, at int, tree array<int>")
+    others = F.explode(F.flatten(F.transform("near", lambda x: F.sequence(x["f"], x["f"] + x["k"] - 1)))).alias("other")
+    pair = F.struct(F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")).alias("pair")
+    row = ["id", "n", "vector", "at", "tree"]
+    return trees.join(table, "cell").select(*row, "block", others).select(*row, pair, (F.col("block") > F.col("other")).alias("second"))
 
 
 def stack(column: pa.Array, dtype: str) -> np.ndarray:
@@ -214,10 +221,11 @@ def block_links(dealt: DataFrame, least: float, dtype: str) -> DataFrame:
     """``id, links, peer`` of every vector with a link in a pair of blocks; peers connect what is linked."""
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+        table = table.sort_by("at").combine_chunks()
         second = table.column("second").to_numpy(zero_copy_only=False)
         ids, n = table.column("id").to_numpy(), table.column("n").to_numpy()
         x = unit(stack(table.column("vector").combine_chunks(), dtype))
+        tree = table.column("tree").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         pair = table.column("pair")[0].as_py()
         a = np.flatnonzero(~second)
         b = a if pair["a"] == pair["b"] else np.flatnonzero(second)
@@ -225,8 +233,7 @@ def block_links(dealt: DataFrame, least: float, dtype: str) -> DataFrame:
         if len(a) and len(b):
             xa = x[a]
             xb = xa if a is b else x[b]
-            tree_a = cover(xa)
-            for i, j in meet(xa, xb, tree_a, tree_a if a is b else cover(xb), least):
+            for i, j in meet(xa, xb, tree[a], tree[b], least):
                 i, j = a[i], b[j]
                 if a is b:
                     i, j = i[i != j], j[i != j]
