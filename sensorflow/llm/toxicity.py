@@ -1,18 +1,20 @@
 """Toxicity scores from the nearest labelled examples.
 
-Words that mark one label in a bounded sample of labelled documents form the
-vocabulary. A document is compared with the sample's documents by exact TF-IDF
-cosine over it. The examples lie in an inverted index in blocks; each term stores
-its greatest weight per block, so blocks that cannot hold a nearer example are never
-scored. The votes of the nearest examples count by their similarity, and a
-calibration fitted on the sample turns the vote into a probability.
+A document is compared with a bounded sample of labelled documents by exact cosine
+over all of its words. A word weighs its TF-IDF, raised by how far its spread over the
+two labels departs from chance, so insults of a small language count although few
+documents hold them. Common words are compared by one matrix product for many texts,
+the others through an inverted index; no word and no example is passed over. The votes
+of the nearest examples count by their similarity, and a calibration fitted on the sample turns the
+vote into a probability.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,65 +26,113 @@ from sensorflow.session import ship_package
 from sensorflow.sources.tables import read_table
 
 EXAMPLES = 20_000  # labelled documents used at most
-TERMS = 4096  # vocabulary size at most
+COMMON = 0.08  # share of the examples from which on a term has a matrix column
+BATCH = 64  # texts compared at a time
 WORDS = re.compile(r"\w+").findall
 
 
-class BlockMaxIndex:
-    """Unit TF-IDF vectors in blocks, with each term's greatest weight per block."""
-
-    def __init__(self, vectors: list[dict[int, int]], labels: np.ndarray, ids: list, idf: np.ndarray, near: int = 25, block: int = 128):
-        order = sorted(range(len(vectors)), key=lambda i: (max(vectors[i], key=lambda t: idf[t]), i))
-        self.labels, self.ids, self.idf, self.near = labels[order], [ids[i] for i in order], idf, near
-        self.blocks = -(-len(order) // block)
-        self.most = np.zeros((len(idf), self.blocks))
-        postings: list[list[list[tuple[int, float]]]] = [[[] for _ in idf] for _ in range(self.blocks)]
-        for at, i in enumerate(order):
-            terms, weights = self.unit(vectors[i])
-            for t, w in zip(terms, weights, strict=True):
-                postings[at // block][t].append((at % block, w))
-                self.most[t, at // block] = max(self.most[t, at // block], w)
-        self.postings = [{t: (np.array([p for p, _ in x]), np.array([w for _, w in x])) for t, x in enumerate(b) if x} for b in postings]
-        self.block = block
-
-    def unit(self, counts: dict[int, int]) -> tuple[list[int], np.ndarray]:
-        terms = sorted(counts)
-        w = (1 + np.log([counts[t] for t in terms])) * self.idf[terms]
-        return terms, w / np.linalg.norm(w)
-
-    def nearest(self, counts: dict[int, int], skip: int | None = None) -> list[tuple[float, int]]:
-        """``(similarity, example)`` of the nearest examples, best first, ties by position."""
-        if not counts:
-            return []
-        terms, weights = self.unit(counts)
-        bound, found = weights @ self.most[terms], []
-        for b in np.argsort(-bound, kind="stable").tolist():
-            if bound[b] <= 0 or len(found) >= self.near and bound[b] < found[self.near - 1][0] - 1e-12:
-                break
-            score = np.zeros(self.block)
-            for t, w in zip(terms, weights, strict=True):
-                if t in self.postings[b]:
-                    at, x = self.postings[b][t]
-                    score[at] += w * x
-            at = np.flatnonzero(score)
-            found += [(s, i) for s, i in zip(score[at].tolist(), (at + b * self.block).tolist(), strict=True) if i != skip]
-            found = sorted(found, key=lambda x: (-x[0], x[1]))[: self.near]
-        return found
+def compact(x: np.ndarray) -> np.ndarray:
+    return x.astype(np.min_scalar_type(int(x.max())))
+
+
+class ExampleIndex:
+    """Unit TF-IDF vectors: a matrix for the common terms, posting lists for the others.
+
+    Built from the ``count`` of each ``term`` in each ``example``, in the order of the
+    examples. Only these small integers are sent to the executors, not the weights.
+    """
+
+    def __init__(self, example: np.ndarray, term: np.ndarray, count: np.ndarray, labels: np.ndarray, ids: list, idf: np.ndarray, near: int = 25):
+        order = np.argsort(term, kind="stable")
+        size = np.bincount(term, minlength=len(idf))
+        self.__setstate__((compact(example[order]), compact(count[order]), compact(size), labels, ids, idf, near))
+
+    def __getstate__(self) -> tuple:
+        return self.state
+
+    def __setstate__(self, state: tuple) -> None:
+        self.state = state
+        example, count, size, self.labels, self.ids, self.idf, self.near = state
+        n, size = len(self.ids), size.astype(np.int64)
+        weight = (1 + np.log(count.astype(float))) * np.repeat(self.idf, size)
+        weight /= np.sqrt(np.bincount(example, weight**2, n))[example]
+        common = size > COMMON * n
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        at = np.repeat(self.column, size)
+        self.common = np.zeros((int(common.sum()), n))
+        self.common[at[at >= 0], example[at >= 0]] = weight[at >= 0]
+        self.example, self.weight = example[at < 0], weight[at < 0]
+        self.start = np.concatenate([[0], np.cumsum(np.where(common, 0, size))])
+
+    def unit(self, counts: dict[int, int], unseen: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and weights of a text; ``unseen`` is the squared length of its words without a term."""
+        terms = np.fromiter(counts, np.int32, len(counts))
+        w = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
+        return terms, w / np.sqrt(w @ w + unseen) if len(w) else w
+
+    def nearest(self, texts: Sequence[dict[int, int]], skip: Sequence[int] | None = None, unseen: Sequence[float] | None = None) -> list[list[tuple[float, int]]]:
+        """``(similarity, example)`` of the examples nearest to each text, best first, ties by position.
+
+        ``skip`` names one example per text that is left out.
+        """
+        units = [self.unit(c, u) for c, u in zip(texts, unseen or [0.0] * len(texts), strict=True)]
+        q = np.zeros((len(texts), len(self.common)))
+        for row, (terms, weights) in zip(q, units, strict=True):
+            at = self.column[terms]
+            row[at[at >= 0]] = weights[at >= 0]
+        out = []
+        for k, (score, (terms, weights)) in enumerate(zip(q @ self.common, units, strict=True)):
+            a, size = self.start[terms], self.start[terms + 1] - self.start[terms]
+            if total := int(size.sum()):
+                at = np.arange(total) + np.repeat(a - np.cumsum(size) + size, size)
+                score += np.bincount(self.example[at], self.weight[at] * np.repeat(weights, size), len(score))
+            if skip:
+                score[skip[k]] = 0
+            least = np.partition(score, -self.near)[-self.near] if len(score) > self.near else 0
+            best = np.flatnonzero((score >= least) & (score > 0))
+            best = best[np.lexsort((best, -score[best]))][: self.near]
+            out.append(list(zip(score[best].tolist(), best.tolist(), strict=True)))
+        return out
+
+
+def term_weights(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """IDF of each term, times 1 plus the likelihood ratio statistic of its counts per label."""
+    df, n = toxic + clean, n_toxic + n_clean
+
+    def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+
+    share = df / n
+    ratio = part(toxic, n_toxic * share) + part(clean, n_clean * share) + part(n_toxic - toxic, n_toxic * (1 - share)) + part(n_clean - clean, n_clean * (1 - share))
+    return np.log1p(n / df) * (1 + 2 * np.maximum(ratio, 0))
 
 
 class ToxicityModel:
-    def __init__(self, vocabulary: dict[str, int], examples: list[tuple], idf: np.ndarray):
-        self.vocabulary = vocabulary
-        self.stored: dict[tuple, tuple] = {}
-        labels = np.array([y for _, y, _ in examples], float)
-        used = [i for i, x in enumerate(examples) if x[2]]
-        unmarked = np.array([y for _, y, v in examples if not v], float)
-        self.prior = (unmarked.sum() + 0.5) / (len(unmarked) + 1) if len(unmarked) else (labels.sum() + 0.5) / (len(labels) + 1)
-        self.index = BlockMaxIndex([examples[i][2] for i in used], labels[used], [examples[i][0] for i in used], idf) if used else None
+    """Learns from examples given as ids, labels and the word counts of each."""
+
+    def __init__(self, ids: list, labels: np.ndarray, sizes: np.ndarray, words: pa.DictionaryArray, counts: np.ndarray):
+        self.vocabulary = {w: i for i, w in enumerate(words.dictionary.to_pylist())}
+        self.prior = (labels.sum() + 0.5) / (len(labels) + 1)
         self.knots = np.array([[0.0, 0.0], [1.0, 1.0]])
-        if self.index:
-            at = {d: i for i, d in enumerate(self.index.ids)}
-            self.calibrate([(self.vote(self.index.nearest(examples[i][2], at[examples[i][0]])), labels[i]) for i in used])
+        self.index, self.unseen = None, 0.0
+        if not self.vocabulary:
+            return
+        terms, ends = words.indices.to_numpy(), np.cumsum(sizes)
+        df = np.bincount(terms, minlength=len(self.vocabulary)).astype(float)
+        toxic = np.bincount(terms, np.repeat(labels, sizes), len(self.vocabulary))
+        weights = term_weights(toxic, df - toxic, int(labels.sum()), int(len(labels) - labels.sum()))
+        self.unseen = float(weights[df == df.min()].mean())  # a new word weighs as much as the rarest known ones
+
+        def vector(i: int) -> dict[int, int]:
+            part = slice(ends[i] - sizes[i], ends[i])
+            return dict(zip(terms[part].tolist(), counts[part].tolist(), strict=True))
+
+        self.index = ExampleIndex(np.repeat(np.arange(len(ids)), sizes), terms, counts, labels, ids, weights)
+        votes = []
+        for at in range(0, len(ids), BATCH):
+            part = range(at, min(at + BATCH, len(ids)))
+            votes += map(self.vote, self.index.nearest([vector(i) for i in part], skip=list(part)))
+        self.calibrate([(v, y) for v, y, n in zip(votes, labels, sizes, strict=True) if n])
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         """Similarity-weighted share of toxic neighbours; the prior votes as one distant example."""
@@ -99,27 +149,33 @@ class ToxicityModel:
                 pools[-1] = [pools[-1][0] + v, pools[-1][1] + y, pools[-1][2] + n]
         self.knots = np.array([[v / n, (y + 0.5) / (n + 1)] for v, y, n in pools])
 
-    def score(self, text: str | None) -> tuple[float, list[tuple]]:
-        """A score from 0 to 1, and the nearest examples as ``(id, similarity, label)``."""
-        known = self.vocabulary
-        counts = Counter(known[w] for w in WORDS((text or "").lower()) if w in known)
-        key = tuple(sorted(counts.items()))
-        if key not in self.stored:
-            near = self.index.nearest(counts) if self.index else []
-            score = float(np.interp(self.vote(near), *self.knots.T)) if near else float(self.prior)
-            if len(self.stored) > 50_000:
-                self.stored.clear()
-            self.stored[key] = score, [(self.index.ids[i], s, int(self.index.labels[i])) for s, i in near[:3]]
-        return self.stored[key]
-
-
-def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, terms: int = TERMS) -> ToxicityModel:
+    def score(self, texts: Sequence[str | None]) -> list[tuple[float, list[tuple]]]:
+        """For each text a score from 0 to 1, and the nearest examples as ``(id, similarity, label)``."""
+        out = []
+        for at in range(0, len(texts), BATCH):
+            known, unseen = zip(*map(self.terms, texts[at : at + BATCH]), strict=True)
+            for near in self.index.nearest(known, unseen=unseen) if self.index else [[]] * len(known):
+                score = float(np.interp(self.vote(near), *self.knots.T)) if near else float(self.prior)
+                out.append((score, [(self.index.ids[i], s, int(self.index.labels[i])) for s, i in near[:3]]))
+        return out
+
+    def terms(self, text: str | None) -> tuple[dict[int, int], float]:
+        """Counts of the known words, and the squared length of the others."""
+        known, unseen = {}, 0.0
+        for word, n in Counter(WORDS((text or "").lower())).items():
+            term = self.vocabulary.get(word)
+            if term is None:
+                unseen += ((1 + math.log(n)) * self.unseen) ** 2
+            else:
+                known[term] = n
+        return known, unseen
+
+
+def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ToxicityModel:
     """Fit on at most ``examples`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id, toxic``; rows with a null label or without a text are
-    left out. A vocabulary word occurs in at least 2 % of one label's examples,
-    at least five, and is five times as common there as in the other's. Everything
-    that reaches the driver is bounded by ``examples`` and ``terms``.
+    left out. The word counts of the examples reach the driver, all words included.
     """
     ship_package(docs.sparkSession)
     rows = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -132,26 +188,17 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, terms: int
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array([list(c) for c in found], pa.list_(pa.string())), pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], ["doc_id", "toxic", "word", "n"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = sample.mapInArrow(words, f"doc_id {kind}, toxic int, word array<string>, n array<int>").persist()
-    size = {r.toxic: r.n for r in found.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    bad, good = max(size.get(1, 0), 1), max(size.get(0, 0), 1)
-    seen = found.select("toxic", F.explode("word").alias("word")).groupBy("word").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
-    p, q = F.col("a") / bad, F.col("b") / good
-    marks = seen.filter(((p >= 0.02) & (F.col("a") >= 5) & (p > 5 * q)) | ((q >= 0.02) & (F.col("b") >= 5) & (q > 5 * p)))
-    chosen = marks.orderBy(F.desc(F.abs(p - q)), "word").limit(terms).collect()
-    vocabulary = {r.word: i for i, r in enumerate(chosen)}
-    idf = np.log1p((bad + good) / np.array([r.a + r.b for r in chosen], float))
-    entry = F.filter(F.arrays_zip("word", "n"), lambda x: F.array_contains(F.lit(list(vocabulary)), x["word"])) if vocabulary else F.array()
-    kept = found.select("doc_id", "toxic", entry.alias("e")).orderBy("doc_id").collect()
-    found.unpersist()
-    return ToxicityModel(vocabulary, [(r.doc_id, r.toxic, {vocabulary[x.word]: x.n for x in r.e}) for r in kept], idf)
+    found = sample.mapInArrow(words, f"doc_id {kind}, toxic int, word array<string>, n array<int>").toArrow().sort_by("doc_id")
+    word, n = found["word"].combine_chunks(), found["n"].combine_chunks()
+    sizes = word.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    return ToxicityModel(found["doc_id"].to_pylist(), found["toxic"].to_numpy().astype(float), sizes, word.flatten().dictionary_encode(), n.flatten().to_numpy())
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, score, evidence`` for every row, from its text alone.
 
-    Null and empty texts, and texts without a marking word, get the toxic share of
-    the examples without one. The model is bounded by its fit, so each task may
+    Null and empty texts, and texts that share no word with an example, get the toxic
+    share of the examples. The model is bounded by its fit, so each task may
     hold it. Repeated rows stay; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -163,7 +210,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = held.value
         for b in batches:
-            out = [m.score(t) for t in b.column(1).to_pylist()]
+            out = m.score(b.column(1).to_pylist())
             ids = b.schema.field(0).type
             evidence = pa.array([[dict(zip(("doc_id", "similarity", "label"), x, strict=True)) for x in e] for _, e in out], pa.list_(pa.struct([("doc_id", ids), ("similarity", pa.float64()), ("label", pa.int32())])))
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array([s for s, _ in out], pa.float64()), evidence], ["id", "score", "evidence"])
@@ -179,7 +226,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.5, tex
 
     @F.pandas_udf("double")
     def scored(text: pd.Series) -> pd.Series:
-        return pd.Series([held.value.score(t)[0] for t in text], dtype=float)
+        return pd.Series([s for s, _ in held.value.score(text.tolist())], dtype=float)
 
     return docs.filter(scored(F.col(text_col)) < least)
 

@@ -1,6 +1,7 @@
 """Texts and labels here are made up for the tests."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from sensorflow.llm import toxicity as tx
 
@@ -15,13 +16,15 @@ def unit_cosine(a, b, idf):
     return float(vector(a) @ vector(b))
 
 
-def test_block_max_search_equals_brute_force():
+def test_search_equals_brute_force():
     rng = np.random.default_rng(5)
     idf = rng.uniform(0.5, 3, 30)
     vectors = [{int(t): int(rng.integers(1, 4)) for t in rng.choice(30, rng.integers(1, 5), replace=False)} for _ in range(700)]
-    index = tx.BlockMaxIndex(vectors, np.zeros(700), list(range(700)), idf, near=10, block=32)
-    for q in vectors[:60]:
-        got = [round(s, 9) for s, _ in index.nearest(q)]
+    flat = np.array([(i, t, n) for i, v in enumerate(vectors) for t, n in v.items()]).T
+    index = tx.ExampleIndex(*flat, np.zeros(700), list(range(700)), idf, near=10)
+    assert 0 < len(index.common) < 30
+    for q, found in zip(vectors[:60], index.nearest(vectors[:60]), strict=True):
+        got = [round(s, 9) for s, _ in found]
         want = sorted((round(unit_cosine(q, v, idf), 9) for v in vectors), reverse=True)[:10]
         assert got == [w for w in want if w > 0]
 
@@ -38,7 +41,7 @@ def test_scores_held_out_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic string, score double")
     marked = spark.createDataFrame(labels, "doc_id long, toxic int").filter(~tx.held_out())
     model = tx.fit(docs, marked)
-    assert set(model.vocabulary) == set(bad)
+    assert set(model.vocabulary) == {*plain, *bad}
     got = [(r.doc_id, r.score) for r in tx.score(docs, model).collect()]
     assert len(got) == len(rows)
     assert all((s >= 0.5) == (i % 4 == 0) for i, s in got if i < 1000)
@@ -46,3 +49,20 @@ def test_scores_held_out_documents(spark):
     assert found[1000] == found[1001] < 0.5 < found[1002]
     assert tx.score(docs, tx.fit(docs, marked.limit(0))).filter("score is null").count() == 0
     assert tx.score(docs.limit(0), tx.fit(docs.limit(0), marked)).count() == 0
+
+
+def test_finds_toxic_documents_of_a_small_language(spark):
+    rng = np.random.default_rng(3)
+    insults = [f"malo{i}" for i in range(24)]
+    rows, labels = [], []
+    for i in range(3000):
+        small = i % 10 == 0
+        toxic = i % 100 == 0 if small else i % 10 == 1
+        words = list(rng.choice([f"{'es' if small else 'en'}{k}" for k in range(300)], 40))
+        rows.append((i, " ".join(words + (list(rng.choice(insults if small else ["nasty", "vile"], 5)) if toxic else []))))
+        labels.append((i, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = tx.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int").filter(~tx.held_out()))
+    small = docs.filter(tx.held_out() & (F.col("doc_id") % 10 == 0))
+    got = {r.doc_id: r.score >= 0.5 for r in tx.score(small, model).collect()}
+    assert len(got) > 40 and got == {i: i % 100 == 0 for i in got}
