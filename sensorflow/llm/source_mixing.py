@@ -2,14 +2,14 @@
 
 A classifier learned from a labelled table gives every document a probability for
 each domain. Each document then gets a rate, its expected number of copies, so that
-the domains' expected token totals meet their targets. The rates solve a least
-squares problem by projected gradient steps: every step sums the domains' totals over
-all documents and moves each rate along the document's own probabilities. Only one
-number per domain and step reaches the driver.
+the domains' expected token totals meet their targets while the rates stay as near to
+1 as they can. Newton steps find one number per domain from which every rate follows;
+only sums over the domains and their pairs reach the driver.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from sensorflow.session import checkpoint_root, ship_package
 from sensorflow.sources.tables import read_table
 
-EXAMPLES = 8_000  # labelled documents learned from at most
+EXAMPLES = 8_000  # labelled documents learned from, about
+RARE = 200  # of them for each domain, if it has as many
 BUCKETS = 1 << 15  # hashed words
 TOKENS = re.compile(r"\w+|[^\w\s]").findall
 
@@ -49,20 +50,26 @@ def hashed(text: str | None) -> np.ndarray:
 class DomainModel:
     """Naive Bayes over hashed words, softened to be right about its own certainty."""
 
-    def __init__(self, domains: list[str], examples: Sequence[tuple[str, np.ndarray]]):
+    def __init__(self, domains: list[str], examples: Sequence[tuple[str, np.ndarray]], sizes: Sequence[int]):
+        """``sizes`` counts all labelled documents of each domain, of which ``examples`` are a part."""
         self.domains = domains
         at = {d: i for i, d in enumerate(domains)}
-        data = [(at[d], words) for d, words in examples]
-        counts = np.full((BUCKETS, len(domains)), 0.1)
-        for k, words in data[::2]:
-            np.add.at(counts[:, k], words, 1)
+        counts, seen, tests = np.full((BUCKETS, len(domains)), 0.1), np.zeros(len(domains), int), []
+        for d, words in examples:
+            k = at[d]
+            if seen[k] % 2:
+                tests.append((k, words))
+            else:
+                np.add.at(counts[:, k], words, 1)
+            seen[k] += 1
         self.logs = np.log(counts / counts.sum(0)).astype(np.float32)
-        size = np.bincount([k for k, _ in data], minlength=len(domains)) + 1.0
+        size = np.array(sizes) + 1.0
         self.prior, self.sharpness = np.log(size / size.sum()), 1.0
-        tests = [(k, self.evidence(words)) for k, words in data[1::2]]
+        share = size / np.maximum(seen, 1)  # examples of a rare domain stand for fewer documents
+        tests = [(k, self.evidence(words)) for k, words in tests]
 
         def loss(sharpness: float) -> float:
-            return -sum(np.log(self.soften(e, sharpness)[k]) for k, e in tests)
+            return -sum(share[k] * np.log(self.soften(e, sharpness)[k]) for k, e in tests)
 
         if tests:
             self.sharpness = min((0.0, 1.0, 3.0, 10.0, 30.0, 100.0, 300.0), key=loss)
@@ -77,9 +84,11 @@ class DomainModel:
 
 
 def fit_domains(labelled: DataFrame, examples: int = EXAMPLES) -> DomainModel:
-    """Learn from ``doc_id, text, domain``; at most ``examples`` rows, chosen by a hash of the id.
+    """Learn from ``doc_id, text, domain``; every domain of the table is known.
 
-    Rows with a null domain are left out; without any row there is one domain, "all".
+    About ``examples`` rows are chosen by a hash of the id, and more of the domains that
+    would have fewer than ``RARE``. Rows with a null domain are left out; without any row
+    there is one domain, "all".
     """
 
     def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,12 +98,14 @@ def fit_domains(labelled: DataFrame, examples: int = EXAMPLES) -> DomainModel:
 
     ship_package(labelled.sparkSession)
     rows = labelled.filter("domain is not null").select("doc_id", "domain", "text")
-    order = F.xxhash64("doc_id")
-    cut = rows.select(order.alias("h")).orderBy("h").limit(examples).agg(F.max("h")).first()[0]
-    if cut is None:
-        return DomainModel(["all"], [])
-    found = rows.filter(order <= cut).select("domain", "text").mapInArrow(shorten, "domain string, words binary").collect()
-    return DomainModel(sorted({r.domain for r in found}), [(r.domain, np.frombuffer(r.words, "<i4")) for r in found])
+    sizes = {r.domain: r.n for r in rows.groupBy("domain").agg(F.count("*").alias("n")).orderBy("domain").collect()}
+    if not sizes:
+        return DomainModel(["all"], [], [0])
+    total = sum(sizes.values())
+    share = F.create_map(*[F.lit(x) for d, n in sizes.items() for x in (d, max(examples / total, RARE / n))])
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("example")), F.lit(1 << 30)) / float(1 << 30)
+    found = rows.filter(chance < share[F.col("domain")]).select("domain", "text").mapInArrow(shorten, "domain string, words binary").collect()
+    return DomainModel(list(sizes), [(r.domain, np.frombuffer(r.words, "<i4")) for r in found], list(sizes.values()))
 
 
 def memberships(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -113,54 +124,73 @@ def memberships(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", tex
     return rows.mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, tokens long, p array<double>").withColumnRenamed("id", id_col)
 
 
-def rates(members: DataFrame, targets: Sequence[float], least: float = 0.0, steps: int = 60, near: float = 1e-3) -> DataFrame:
+def rates(members: DataFrame, targets: Sequence[float], least: float = 0.0, steps: int = 100, near: float = 1e-3) -> DataFrame:
     """``members`` with the column ``rate``, at least ``least``.
 
-    All rates start at 1. The squared misses of the totals are weighted by the
-    domains' sizes, which makes a step of length 1 safe. Stops when every total is
-    within ``near`` of its target, or after ``steps`` steps; targets that no rates
-    can meet are met as nearly as possible. A table without tokens keeps rate 1.
+    A rate is 1 plus the document's probabilities times one number per domain. These
+    numbers minimise a convex function whose slope is what the totals miss, so each
+    Newton step needs one pass over the table. Stops when every total is within
+    ``near`` of its target. Targets that no rates can meet are met as nearly as
+    possible, and the greatest miss is logged. A table without tokens keeps rate 1.
     """
     members = members.drop("rate")
     targets = np.array(targets, float)
-    moves: list[np.ndarray] = []
-
-    def rated(p: np.ndarray, taken: list[np.ndarray]) -> np.ndarray:
-        rate = np.ones(len(p))
-        for move in taken:
-            rate = np.maximum(least, rate + p @ move)
-        return rate
+    n = len(targets)
 
     def matrix(column: pa.Array) -> np.ndarray:
         return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
-    def totals(taken: list[np.ndarray]) -> np.ndarray:
+    def sums(x: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Value, totals of the domains and curvature at ``x``."""
+
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(targets))
+            value, total, curve = 0.0, np.zeros(n), np.zeros((n, n))
             for b in batches:
                 if b.num_rows:
-                    p = matrix(b.column(1))
-                    total += (b.column(0).to_numpy() * rated(p, taken)) @ p
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["k", "total"])
-
-        found = members.select("tokens", "p").mapInArrow(run, "k int, total double").groupBy("k").agg(F.sum("total").alias("t")).collect()
-        out = np.zeros(len(targets))
-        for r in found:
+                    tokens, p = b.column(0).to_numpy(), matrix(b.column(1))
+                    move = p @ x
+                    free = 1 + move > least
+                    value += tokens @ np.where(free, move + move**2 / 2, least * move - (least - 1) ** 2 / 2)
+                    total += (tokens * np.maximum(least, 1 + move)) @ p
+                    curve += (p * (tokens * free)[:, None]).T @ p
+            out = np.concatenate([[value], total, curve.ravel()])
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(out)), pa.int32()), pa.array(out)], ["k", "total"])
+
+        out = np.zeros(1 + n + n * n)
+        for r in members.select("tokens", "p").mapInArrow(run, "k int, total double").groupBy("k").agg(F.sum("total").alias("t")).collect():
             out[r.k] = r.t
-        return out
+        return out[0], out[1 : n + 1], out[n + 1 :].reshape(n, n)
 
-    sizes = now = totals(moves)
-    while len(moves) < steps and sizes.any() and np.any(np.abs(now - targets) > near * np.maximum(targets, 1)):
-        moves.append((targets - now) / np.maximum(sizes, 1))
-        now = totals(moves)
+    x = np.zeros(n)
+    value, now, curve = sums(x)
+    if not now.any():
+        return members.withColumn("rate", F.lit(1.0))
+    soft = 1e-6 * np.maximum(now, 1)  # keeps the numbers finite when targets are out of reach
+
+    def missed() -> float:
+        return float(np.max(np.abs(now - targets) / np.maximum(targets, 1)))
+
+    for _ in range(steps):
+        slope = now - targets + soft * x
+        if missed() <= near or np.all(np.abs(slope) <= 1e-7 * np.maximum(targets, 1)):
+            break
+        step, length = -np.linalg.solve(curve + np.diag(soft), slope), 1.0
+        height = value - targets @ x + soft @ x**2 / 2
+        while True:
+            to = x + length * step
+            value, now, curve = sums(to)
+            if value - targets @ to + soft @ to**2 / 2 <= height + 1e-4 * length * (slope @ step) + 1e-10 * abs(height) or length < 1e-6:
+                break
+            length /= 2
+        x = to
+    if missed() > near:
+        logging.getLogger(__name__).warning("token totals miss their targets by up to %.2g of the target", missed())
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            p = matrix(b.column("p")) if b.num_rows else np.zeros((0, len(targets)))
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(rated(p, moves))], [*b.schema.names, "rate"])
+            p = matrix(b.column("p")) if b.num_rows else np.zeros((0, n))
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(np.maximum(least, 1 + p @ x))], [*b.schema.names, "rate"])
 
-    if not sizes.any():
-        return members.withColumn("rate", F.lit(1.0))
     return members.mapInArrow(finish, T.StructType([*members.schema, T.StructField("rate", T.DoubleType())]))
 
 

@@ -34,3 +34,19 @@ def test_mix_learns_domains_and_keeps_documents(spark):
     even = sm.mix(docs.filter("doc_id < 900"), labelled, weights={"a": 0.5, "b": 0.5}).groupBy("domain").agg(F.sum(F.col("tokens") * F.col("rate")).alias("t")).collect()
     assert np.allclose([r.t for r in even], 7500, rtol=0.02)
     assert sm.mix(docs, labelled.limit(0)).filter("rate = 1").count() == len(rows)
+
+
+def test_rates_meet_targets_of_domains_hard_to_tell_apart(spark):
+    rows = [(i, 100, [0.55, 0.45] if i % 2 else [0.45, 0.55]) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, tokens long, p array<double>")
+    got = sm.rates(df, [10_500.0, 9_500.0]).collect()
+    assert np.allclose(sum(r.tokens * r.rate * np.array(r.p) for r in got), [10_500, 9_500], rtol=1e-3)
+    far = sm.rates(df, [20_000.0, 0.0]).collect()  # no rates reach this
+    assert all(np.isfinite(r.rate) and r.rate >= 0 for r in far)
+
+
+def test_rare_domains_are_known(spark):
+    rows = [(i, "bee boa" if i == 7 else "ant ape", "b" if i == 7 else "a") for i in range(2000)]
+    model = sm.fit_domains(spark.createDataFrame(rows, "doc_id long, text string, domain string"), examples=20)
+    assert model.domains == ["a", "b"]
+    assert np.argmax(model.soften(model.evidence(sm.hashed("bee boa")), 30.0)) == 1
