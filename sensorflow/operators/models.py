@@ -10,18 +10,15 @@ from sensorflow.operators.analytics import finite
 MAD_SCALE = 1.4826  # makes the median absolute deviation estimate the standard deviation of normal data
 
 
-def fit_robust_model(readings: DataFrame, key: str = "sensor_type", train_share: float = 0.8, seed: int = 11, accuracy: int = 1000) -> DataFrame:
-    """Per key, the median and median absolute deviation of values on a training split.
+def fit_robust_model(readings: DataFrame, key: str = "sensor_type", accuracy: int = 1000) -> DataFrame:
+    """Per key, the median and median absolute deviation of all its values.
 
-    The split is a hash of the record key, so it is repeatable and independent
-    of partitioning. Both statistics come from ``percentile_approx`` sketches,
-    which merge map-side.
+    There are no labels to hold out, so every reading counts and every key gets a
+    row. Both statistics come from ``percentile_approx`` sketches, which merge map-side.
     """
     df = readings.filter(F.col(key).isNotNull() & finite())
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "stream", "shard", "seq"), F.lit(1000))
-    train = df.filter(bucket < F.lit(int(train_share * 1000)))
-    med = train.groupBy(key).agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
-    dev = train.join(med, key).withColumn("_ad", F.abs(F.col("value") - F.col("median")))
+    med = df.groupBy(key).agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
+    dev = df.join(F.broadcast(med), key).withColumn("_ad", F.abs(F.col("value") - F.col("median")))
     mad = dev.groupBy(key).agg(F.percentile_approx("_ad", 0.5, accuracy).alias("mad"))
     return med.join(mad, key).select(key, F.col("median").cast("double"), F.col("mad").cast("double"))
 

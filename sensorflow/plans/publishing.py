@@ -69,7 +69,7 @@ def sink_delivery_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Robust per-type anomaly model trained on a split of readings; every reading scored."""
+    """Robust per-type anomaly model fitted on all readings; every reading scored."""
     from sensorflow.operators.models import anomaly_scores
 
     return anomaly_scores(readings.positive_readings(read_table(spark, data_dir, "sensor_feed")))

@@ -75,6 +75,13 @@ def test_anomaly_model_finds_held_out_outliers(spark):
     assert recall == 1.0 and precision > 0.8
 
 
+def test_anomaly_model_scores_types_of_one_reading(spark):
+    rows = [("s", "0", f"{i:06d}", "d", f"type{i}", float(i)) for i in range(50)]
+    df = spark.createDataFrame(rows, "stream string, shard string, seq string, device_id string, sensor_type string, value float")
+    got = anomaly_scores(df).collect()
+    assert {(r.sensor_type, r.median, r.score) for r in got} == {(f"type{i}", float(i), 0.0) for i in range(50)} and len(got) == 50
+
+
 def test_clusters_separate_day_and_night_profiles(spark):
     rows = []
     for d in range(12):
