@@ -28,7 +28,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Letters counted together, rare ones in larger groups; all other letters form the last group.
 GROUPS = ("e", "t", "n", "h", "a", "i", "o", "r", "s", "dl", "ucm", "fgpwyb")
-ROUTED = 7  # levels that decide the bucket of a word
+ROUTED = 4  # levels that decide the bucket of a word
 BUCKET = 20_000  # words in a trie, on average at most
 
 Counts = tuple[int, ...]
@@ -77,13 +77,16 @@ class CountTrie:
 
     def near(self, word: str) -> Iterator[tuple[str, int]]:
         """Words one letter away that this word finds; see :func:`within_allowance`."""
-        counts = letter_counts(word)
+        counts, half = letter_counts(word), (len(word) - 1) // 2
+        start, end = word[:half], word[len(word) - half :]  # one of them survives any single change
         open_nodes = [(self.root, 0, 0, 0)]
         while open_nodes:
             node, level, surplus, deficit = open_nodes.pop()
             if level == len(counts):
                 level_ground = not surplus
-                yield from ((w, n) for w, n in node if (w > word or not level_ground) and one_letter_apart(w, word))
+                for w, n in node:
+                    if (w.startswith(start) or w.endswith(end)) and (w > word or not level_ground) and one_letter_apart(w, word):
+                        yield w, n
                 continue
             n = counts[level]
             if n in node:
