@@ -3,7 +3,7 @@
 Each operator scans a device's readings in order ``(arrival_ts, stream, shard,
 seq)`` using the segmented scan of :mod:`sensorflow.operators.ordered`, so a
 device with a large share of the rows is processed by many tasks. The streaming
-forms in :mod:`sensorflow.streaming.stateful` keep the same carry as
+forms in :mod:`sensorflow.streaming.keyed` keep the same carry as
 per-device state and give the same rows whatever the micro-batch boundaries.
 """
 

@@ -7,6 +7,9 @@ the session's checkpoint root, and returns what it reads back from them.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,19 +18,95 @@ from sensorflow.operators.windows import minute_summary
 from sensorflow.session import new_run_dir
 from sensorflow.sinks import tables as tb
 from sensorflow.sources.tables import read_table, read_table_stream
-from sensorflow.streaming import jobs
+from sensorflow.streaming import arrival, closing, jobs, keyed, upserts
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_stream(spark, data_dir, "sensor_feed")
 
 
+def _in_order(spark: SparkSession, data_dir: str, name: str, *consumers: Callable[[SparkSession, str], arrival.Consumer]) -> str:
+    """Release the whole feed in arrival order to the consumers; returns the job's folder."""
+    root = new_run_dir(spark, name)
+    shards = arrival.known_shards(read_table(spark, data_dir, "sensor_feed"))
+    order = arrival.ArrivalOrder(spark, root, [c(spark, root) for c in consumers], shards)
+    arrival.run_in_order(_feed_stream(spark, data_dir), order)
+    return root
+
+
 def window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute arrival windows over everything that has landed, each once."""
-    root = new_run_dir(spark, "window_tumbling")
-    tb.ensure_tables(spark, root, (tb.WINDOWS, tb.LATEST_AVG, tb.LATEST_COUNT))
-    jobs.run_minutes(spark, _feed_stream(spark, data_dir), root)
-    return jobs.read_windows(spark, root)
+    """One-minute arrival windows, each written once, when all shards have passed it."""
+    root = _in_order(spark, data_dir, "window_tumbling", closing.arrival_windows)
+    return tb.read_rows(spark, tb.table_dir(root, tb.WINDOWS), tb.WINDOWS_SCHEMA)
+
+
+def window_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute windows on the payload's time; readings more than 7 hours late are left out."""
+    root = _in_order(spark, data_dir, "window_event_time", closing.event_windows)
+    return tb.read_rows(spark, tb.table_dir(root, tb.WINDOWS), tb.WINDOWS_SCHEMA)
+
+
+def late_row_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that windows with an allowed delay of 5 minutes leave out, and why."""
+    root = _in_order(spark, data_dir, "late_row_drop", partial(closing.event_windows, delay_s=300))
+    return closing.read_dropped(spark, root)
+
+
+def stateful_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count and mean per device, as of each reading, from state kept per device."""
+    root = _in_order(spark, data_dir, "running_stats")
+    return keyed.run_with_state(keyed.running_stats(arrival.ordered_stream(spark, root)), root, "running_stats", keyed.RUNNING_STATS)
+
+
+def ewma_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponentially weighted moving average per device, from state kept per device."""
+    root = _in_order(spark, data_dir, "moving_average")
+    return keyed.run_with_state(keyed.moving_average(arrival.ordered_stream(spark, root)), root, "moving_average", keyed.MOVING_AVERAGE)
+
+
+def cep_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three adjacent readings of a device that rise within ten minutes."""
+    root = _in_order(spark, data_dir, "rising_readings")
+    return keyed.run_with_state(keyed.rising_readings(arrival.ordered_stream(spark, root)), root, "rising_readings", keyed.RISING_READINGS)
+
+
+def out_of_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for devices whose readings leave the normal range of their type, open ones included."""
+    root = _in_order(spark, data_dir, "alerts")
+    events = keyed.run_with_state(keyed.alert_events(arrival.ordered_stream(spark, root)), root, "alert_events", keyed.ALERTS)
+    return keyed.current_alerts(events)
+
+
+def registry_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current device registry, kept as a table that every batch of changes updates."""
+    root = new_run_dir(spark, "registry")
+    return upserts.keep_registry(read_table_stream(spark, data_dir, "registry_changes"), root)
+
+
+def latest_value_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest positive reading per device, kept as a table that every batch updates."""
+    root = new_run_dir(spark, "latest_readings")
+    return upserts.keep_latest_readings(_feed_stream(spark, data_dir), root)
+
+
+HOT_AND_DRY = keyed.Pattern("hot_and_dry", "site_id", (keyed.Step("temperature", above=24), keyed.Step("humidity", below=10), keyed.Step("temperature", above=24)), 3600)
+COLLAPSE = keyed.Pattern("collapse", "device_id", (keyed.Step(), keyed.Step(share_of_last=0.5), keyed.Step(share_of_last=0.5)), 3600)
+
+
+def incident_patterns(spark: SparkSession, data_dir: str, patterns: Sequence[keyed.Pattern] = (HOT_AND_DRY, COLLAPSE)) -> DataFrame:
+    """Incidents described as three steps that readings of a site or device meet in turn."""
+    root = _in_order(spark, data_dir, "incidents")
+    sites = read_table(spark, data_dir, "devices").select("device_id", "site_id")
+    found = []
+    for p in patterns:
+        rows = arrival.ordered_stream(spark, root).join(sites, "device_id", "left")
+        found.append(keyed.run_with_state(keyed.find_pattern(rows, p), root, f"matches_{p.name}", keyed.MATCHES))
+    part = [F.col("steps")[i] for i in range(3)]
+    return reduce(DataFrame.unionByName, found).select(
+        "pattern", *[part[0][c].alias(c) for c in ("stream", "shard", "seq")], "match_key",
+        *[s["arrival_ts"].alias(f"ts{i}") for i, s in enumerate(part, 1)],
+        *[s["value"].alias(f"v{i}") for i, s in enumerate(part, 1)],
+    )
 
 
 def feed_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +204,6 @@ def sink_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_archive(spark, root)
 
 
-def window_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute windows on the payload's time with a 7-hour allowed delay."""
-    from sensorflow.streaming.event_time import run_event_time_windows
-
-    root = new_run_dir(spark, "window_event_time")
-    return run_event_time_windows(spark, _feed_stream(spark, data_dir), root, delay="7 hours")
-
-
 def topic_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive readings from both bus topics appended to a log keyed by offset."""
     from sensorflow.streaming.bus_ingest import read_topic_log, run_topic_ingest

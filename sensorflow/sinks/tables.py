@@ -93,11 +93,31 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as it takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, found = file_system(spark, path)
+    return bool(fs.exists(found))
+
+
+def publish(rows: DataFrame, place: str, building: str) -> None:
+    """Write ``rows`` to the folder ``building``, then move it to ``place`` in one step.
+
+    Readers of ``place`` see all of the rows or none. Rows published there before stay
+    as they are, so a replay changes nothing.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, place):
+        return
+    rows.write.mode("overwrite").parquet(building)
+    fs, target = file_system(spark, place)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(file_system(spark, building)[1], target):
+        raise OSError(f"cannot publish {place}")
 
 
 def create_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> bool:

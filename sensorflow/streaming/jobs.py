@@ -1,4 +1,4 @@
-"""Streaming jobs: the fan-out job, its log ingest, and windows that close when idle.
+"""Streaming jobs: the fan-out job and its log ingest.
 
 The job reads the three sensor streams, decodes and filters them, appends every
 positive reading to the log table, and keeps the latest average and count per
@@ -13,13 +13,8 @@ sensor type. It runs as two streaming queries with their own checkpoints:
 Both keep a ledger of the records written, so repeated deliveries count once and no
 record is too late: files may land in any order, also after a restart.
 
-A stream that is watched live uses the *window query* instead: it holds each window
-in memory and emits it once, when it closes. Spark's watermark only moves when rows arrive, so a stream that goes quiet
-would keep its last window open forever. A heartbeat input fixes that: the job
-unions a small heartbeat stream into the envelope *before* the watermark, the
-heartbeat passes every filter, moves the watermark, and is dropped after the
-aggregation (its windows count no values). Writing a heartbeat with the current
-time closes every window that ended before it.
+Windows that are written once, when they close, are the work of
+:mod:`sensorflow.streaming.closing`.
 
 Sinks write through ``foreachBatch`` into per-batch partitions
 (:mod:`sensorflow.sinks.tables`), so a batch replayed after a failure overwrites
@@ -28,7 +23,6 @@ its own output: with the checkpoints this gives exactly-once tables.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,80 +32,12 @@ from sensorflow.operators.readings import decode_all, positive, record_id
 from sensorflow.schemas import ENVELOPE, RECORD_KEY
 from sensorflow.sinks import tables as tb
 
-HEARTBEAT_STREAM = "__heartbeat__"
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
 
-# --- heartbeat --------------------------------------------------------------
-
-
-def heartbeat_dir(root: str) -> str:
-    return f"{root.rstrip('/')}/_heartbeat"
-
-
-def write_heartbeat(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> None:
-    """Land one heartbeat record; ``at`` defaults to the current wall-clock time."""
-    micros = int((at or dt.datetime.now(dt.timezone.utc)).timestamp() * 1_000_000)
-    row = spark.range(1).select(
-        F.lit(HEARTBEAT_STREAM).alias("stream"),
-        F.lit("0").alias("shard"),
-        F.lit(f"{micros:020d}").alias("seq"),
-        F.lit(None).cast("string").alias("partition_key"),
-        F.lit(None).cast("binary").alias("payload"),
-        F.timestamp_micros(F.lit(micros)).alias("arrival_ts"),
-    )
-    row.coalesce(1).write.mode("append").parquet(folder)
-
-
-def heartbeat_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.readStream.schema(ENVELOPE).parquet(folder)
-
-
-def with_heartbeat(feed: DataFrame, heartbeat: DataFrame | None) -> DataFrame:
-    """Envelope rows plus heartbeat rows, marked by ``_hb``."""
-    env = feed.select(*ENVELOPE_COLUMNS).withColumn("_hb", F.lit(False))
-    if heartbeat is None:
-        return env
-    return env.unionByName(heartbeat.select(*ENVELOPE_COLUMNS).withColumn("_hb", F.lit(True)))
-
-
 # --- the two queries ------------------------------------------------------------
 
 
-def deduplicated_decoded(feed: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Decoded envelope rows, one per record, with de-duplication state bounded by a watermark."""
-    env = feed.select(*ENVELOPE_COLUMNS).withWatermark("arrival_ts", delay)
-    return decode_all(env).dropDuplicates([*RECORD_KEY, "arrival_ts"])
-
-
-def closing_windows(
-    feed: DataFrame,
-    heartbeat: DataFrame | None,
-    size: str = "1 minute",
-    delay: str = "0 seconds",
-    clock: str = "arrival_ts",
-) -> DataFrame:
-    """Windowed average and count per sensor type, emitted once per window on close."""
-    env = with_heartbeat(feed, heartbeat).withWatermark(clock, delay)
-    dec = decode_all(env)
-    keep = (
-        F.col("_reason").isNull() & positive(F.col("_value")) & F.col("_sensor_type").isNotNull()
-    ) | F.col("_hb")
-    rows = dec.filter(keep).dropDuplicates([*RECORD_KEY, clock])
-    value = F.when(~F.col("_hb"), F.col("_value").cast("double"))
-    return (
-        rows.groupBy(F.col("_sensor_type").alias("sensor_type"), F.window(clock, size).alias("w"))
-        .agg(F.avg(value).alias("avg_value"), F.count(value).alias("event_count"))
-        .select(
-            "sensor_type",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "avg_value",
-            "event_count",
-        )
-    )
-
-
 def log_rows(batch: DataFrame) -> DataFrame:
     """Log-table rows of the positive readings in a batch of decoded records."""
     ok = batch.filter(F.col("_reason").isNull() & positive(F.col("_value")))
@@ -178,18 +104,6 @@ def _minute_writer(root: str, size: str):
     return write
 
 
-def _window_writer(root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.filter(F.col("event_count") > 0).persist()
-        try:
-            tb.write_batch(closed, tb.table_dir(root, tb.WINDOWS), batch_id)
-            tb.upsert_latest(closed.select("sensor_type", "avg_value", "event_count", "window_start"), root, batch_id)
-        finally:
-            closed.unpersist()
-
-    return write
-
-
 def checkpoint_dir(root: str, query: str) -> str:
     return f"{root.rstrip('/')}/_checkpoints/{query}"
 
@@ -213,26 +127,6 @@ def start_log_query(
     return writer.start()
 
 
-def start_window_query(
-    feed: DataFrame,
-    heartbeat: DataFrame | None,
-    root: str,
-    size: str = "1 minute",
-    available_now: bool = True,
-    trigger_interval: str = "1 second",
-):
-    """Start the window query; closed windows upsert the latest-value tables."""
-    writer = (
-        closing_windows(feed, heartbeat, size=size)
-        .writeStream.outputMode("append")
-        .foreachBatch(_window_writer(root))
-        .option("checkpointLocation", checkpoint_dir(root, "windows"))
-        .queryName(f"minute_windows_{uuid.uuid4().hex[:8]}")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
-    return writer.start()
-
-
 def prepare_tables(spark: SparkSession, root: str, existing_latest: DataFrame | None = None) -> dict[str, bool]:
     """Create missing output tables; new latest-value tables start from ``existing_latest``."""
     created = tb.ensure_tables(spark, root, (tb.LOG, tb.LATEST_AVG, tb.LATEST_COUNT, tb.QUARANTINE, tb.WINDOWS, tb.OFFSETS))

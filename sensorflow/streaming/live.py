@@ -8,6 +8,7 @@ quiet and every window is emitted once, on close, without waiting for more data.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
@@ -49,7 +50,10 @@ def live_windows(spark: SparkSession, feed: DataFrame, size: str = "1 minute", d
 
 
 def run_live_windows(spark: SparkSession, feed: DataFrame, root: str, size: str = "1 minute", timeout_s: float = 300.0) -> DataFrame:
-    """Run the live query until its first closed windows are written, then stop it."""
+    """Run the live query until the landed input is used up and its last window is written.
+
+    Raises ``TimeoutError`` if that takes longer than ``timeout_s``.
+    """
     tb.ensure_tables(spark, root, (tb.WINDOWS,))
     path = tb.table_dir(root, tb.WINDOWS)
 
@@ -65,14 +69,25 @@ def run_live_windows(spark: SparkSession, feed: DataFrame, root: str, size: str
         .trigger(processingTime="1 second")
         .start()
     )
-    deadline = time.time() + timeout_s
+    deadline, last_input, done = time.time() + timeout_s, None, -1
     try:
-        while time.time() < deadline:
-            if tb.read_rows(spark, path, tb.WINDOWS_SCHEMA).limit(1).count() > 0:
-                break
+        while True:
             if q.exception() is not None:
                 raise q.exception()
-            time.sleep(2.0)
+            for p in (p for p in q.recentProgress if p["batchId"] > done):
+                done = p["batchId"]
+                read = sum(s["numInputRows"] for s in p["sources"] if "rate" not in s["description"].lower())
+                if read or last_input is None:
+                    last_input = dt.datetime.fromisoformat(p["timestamp"])
+                elif dt.datetime.fromisoformat(p["eventTime"].get("watermark", p["timestamp"])) > last_input + window_length(size):
+                    return tb.read_rows(spark, path, tb.WINDOWS_SCHEMA)
+            if time.time() > deadline:
+                raise TimeoutError(f"live windows still open after {timeout_s} s")
+            time.sleep(1.0)
     finally:
         q.stop()
-    return tb.read_rows(spark, path, tb.WINDOWS_SCHEMA)
+
+
+def window_length(size: str) -> dt.timedelta:
+    number, unit = size.split()
+    return dt.timedelta(**{f"{unit.rstrip('s')}s": int(number)})
