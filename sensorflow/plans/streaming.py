@@ -18,7 +18,7 @@ from sensorflow.operators.windows import minute_summary
 from sensorflow.session import new_run_dir
 from sensorflow.sinks import tables as tb
 from sensorflow.sources.tables import read_table, read_table_stream
-from sensorflow.streaming import arrival, closing, jobs, keyed, upserts
+from sensorflow.streaming import arrival, closing, drill, jobs, keyed, pairs, upserts
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,19 @@ def latest_value_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return upserts.keep_latest_readings(_feed_stream(spark, data_dir), root)
 
 
+def join_stream_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each temperature reading with the humidity reading nearest in time at its site."""
+    root = _in_order(spark, data_dir, "pairs")
+    sides = [arrival.ordered_stream(spark, root) for _ in range(2)]
+    return pairs.pair_streams(pairs.close_pairs(*sides, read_table(spark, data_dir, "devices")), root)[0]
+
+
+def replay_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fan-out job killed once per output table and restarted, compared with a clean run."""
+    root = new_run_dir(spark, "recovery_drill")
+    return drill.recovery_drill(spark, _feed_stream(spark, data_dir), root, read_table(spark, data_dir, "latest_by_type"))
+
+
 HOT_AND_DRY = keyed.Pattern("hot_and_dry", "site_id", (keyed.Step("temperature", above=24), keyed.Step("humidity", below=10), keyed.Step("temperature", above=24)), 3600)
 COLLAPSE = keyed.Pattern("collapse", "device_id", (keyed.Step(), keyed.Step(share_of_last=0.5), keyed.Step(share_of_last=0.5)), 3600)
 

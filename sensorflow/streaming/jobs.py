@@ -24,11 +24,12 @@ its own output: with the checkpoints this gives exactly-once tables.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.operators.readings import decode_all, positive, record_id
+from sensorflow.operators.readings import decode_all, only_streams, positive, record_id
 from sensorflow.schemas import ENVELOPE, RECORD_KEY
 from sensorflow.sinks import tables as tb
 
@@ -58,7 +59,11 @@ def ledger_dir(root: str, query: str) -> str:
     return f"{root.rstrip('/')}/_ledger_{query}"
 
 
-def _log_writer(root: str, quarantine: bool, strict: bool):
+# Called with a table's name and the batch after rows were written, before the commit.
+OnWritten = Callable[[str, int], None]
+
+
+def _log_writer(root: str, quarantine: bool, strict: bool, on_written: OnWritten | None = None):
     ledger = ledger_dir(root, "log")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -71,6 +76,8 @@ def _log_writer(root: str, quarantine: bool, strict: bool):
             tb.write_batch(log_rows(batch), tb.table_dir(root, tb.LOG), batch_id)
             if quarantine:
                 tb.write_batch(quarantine_rows(batch), tb.table_dir(root, tb.QUARANTINE), batch_id)
+            for table in (tb.LOG, tb.QUARANTINE) if on_written else ():
+                on_written(table, batch_id)
             # Positions are recorded only after the rows are written.
             positions = batch.groupBy("stream", "shard").agg(F.max("seq").alias("last_seq"))
             tb.write_batch(positions, tb.table_dir(root, tb.OFFSETS), batch_id)
@@ -81,7 +88,7 @@ def _log_writer(root: str, quarantine: bool, strict: bool):
     return write
 
 
-def _minute_writer(root: str, size: str):
+def _minute_writer(root: str, size: str, on_written: OnWritten | None = None):
     ledger = ledger_dir(root, "minutes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -97,6 +104,8 @@ def _minute_writer(root: str, size: str):
             newest = sums.groupBy("sensor_type").agg(F.max("window_start").alias("window_start"))
             latest = read_windows(spark, root).join(newest, ["sensor_type", "window_start"], "left_semi")
             tb.upsert_latest(latest.select("sensor_type", "avg_value", "event_count", "window_start"), root, batch_id)
+            for table in (tb.WINDOWS, tb.LATEST_AVG, tb.LATEST_COUNT) if on_written else ():
+                on_written(table, batch_id)
             tb.record_seen(batch, ledger, RECORD_KEY, batch_id)
         finally:
             batch.unpersist()
@@ -115,11 +124,12 @@ def start_log_query(
     strict: bool = False,
     available_now: bool = True,
     trigger_interval: str = "200 milliseconds",
+    on_written: OnWritten | None = None,
 ):
     """Start the log query; ``strict`` stops it on the first undecodable record."""
     writer = (
         decode_all(feed.select(*ENVELOPE_COLUMNS))
-        .writeStream.foreachBatch(_log_writer(root, quarantine, strict))
+        .writeStream.foreachBatch(_log_writer(root, quarantine, strict, on_written))
         .option("checkpointLocation", checkpoint_dir(root, "log"))
         .queryName(f"reading_log_{uuid.uuid4().hex[:8]}")
     )
@@ -141,7 +151,7 @@ def run_log_ingest(spark: SparkSession, feed: DataFrame, root: str, quarantine:
     start_log_query(feed, root, quarantine=quarantine).awaitTermination()
 
 
-def run_minutes(spark: SparkSession, feed: DataFrame, root: str, size: str = "1 minute") -> None:
+def run_minutes(spark: SparkSession, feed: DataFrame, root: str, size: str = "1 minute", on_written: OnWritten | None = None) -> None:
     """Add the available input to its windows and the latest-value tables, then stop.
 
     Every landed record counts in its own minute, whatever order files come in;
@@ -149,7 +159,7 @@ def run_minutes(spark: SparkSession, feed: DataFrame, root: str, size: str = "1
     """
     (
         decode_all(feed.select(*ENVELOPE_COLUMNS))
-        .writeStream.foreachBatch(_minute_writer(root, size))
+        .writeStream.foreachBatch(_minute_writer(root, size, on_written))
         .option("checkpointLocation", checkpoint_dir(root, "minutes"))
         .trigger(availableNow=True)
         .start()
@@ -162,11 +172,17 @@ def run_fanout(
     feed: DataFrame,
     root: str,
     existing_latest: DataFrame | None = None,
+    streams: Sequence[str] | None = None,
+    on_written: OnWritten | None = None,
 ) -> None:
-    """The whole job on the available input: tables, log, quarantine, summaries."""
+    """The whole job on the available input: tables, log, quarantine, summaries.
+
+    ``root`` is where the tables lie; ``streams`` names the streams to read, all if None.
+    """
+    feed = only_streams(feed, streams)
     prepare_tables(spark, root, existing_latest)
-    start_log_query(feed, root).awaitTermination()
-    run_minutes(spark, feed, root)
+    start_log_query(feed, root, on_written=on_written).awaitTermination()
+    run_minutes(spark, feed, root, on_written=on_written)
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
