@@ -98,13 +98,14 @@ def meet(a: np.ndarray, b: np.ndarray, tree_a: np.ndarray, tree_b: np.ndarray, l
         (nodes_a, in_a), (nodes_b, in_b) = np.unique(tree_a[rows, level], return_inverse=True), np.unique(tree_b[cols, level], return_inverse=True)
         if level < len(RADII) - 1 and len(nodes_a) + len(nodes_b) > 0.5 * (len(rows) + len(cols)):
             continue
-        reach_a, reach_b = np.zeros(len(nodes_a), np.float32), np.zeros(len(nodes_b), np.float32)
-        np.maximum.at(reach_a, in_a, apart(np.einsum("ij,ij->i", a32[rows], a32[nodes_a[in_a]])))
-        np.maximum.at(reach_b, in_b, apart(np.einsum("ij,ij->i", b32[cols], b32[nodes_b[in_b]])))
+        # In single precision the distance of near copies would be off by more than the slack.
+        reach_a, reach_b = np.zeros(len(nodes_a)), np.zeros(len(nodes_b))
+        np.maximum.at(reach_a, in_a, apart(np.einsum("ij,ij->i", a[rows], a[nodes_a[in_a]])))
+        np.maximum.at(reach_b, in_b, apart(np.einsum("ij,ij->i", b[cols], b[nodes_b[in_b]])))
         keep_a, keep_b = np.zeros(len(nodes_a), bool), np.zeros(len(nodes_b), bool)
         for at in range(0, len(nodes_a), 512):
             part = slice(at, at + 512)
-            bound = reach_a[part, None] + (reach_b + np.float32(limit))[None, :]
+            bound = (reach_a[part, None] + (reach_b + limit)[None, :]).astype(np.float32)
             close = a32[nodes_a[part]] @ b32[nodes_b].T >= 1 - bound * bound / 2
             if a is b:
                 own = nodes_a[part, None] == nodes_b[None, :]

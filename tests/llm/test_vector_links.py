@@ -1,6 +1,7 @@
 """Vectors here are made up for the tests."""
 
 import numpy as np
+import pytest
 
 from sensorflow.llm import vector_links as vl
 from sensorflow.llm.components import connected_components
@@ -51,6 +52,24 @@ def test_traversal_finds_every_pair():
         assert pairs == set(zip(*np.nonzero(x[:150] @ x[150:].T >= least), strict=True))
 
 
+@pytest.mark.parametrize("cosine", [0.9000001, 0.900001, 0.9002])
+def test_links_just_above_the_threshold(cosine):
+    """Two near copies on either side, of which only the nearer ones link."""
+    rng = np.random.default_rng(10)
+    x = vl.unit(rng.normal(size=(300, 64)))
+    side = rng.normal(size=x.shape)
+    side = vl.unit(side - np.einsum("ij,ij->i", side, x)[:, None] * x)
+
+    def turned(angle):
+        return np.cos(angle) * x + np.sin(angle) * side
+
+    angle, little = np.arccos(cosine), 3e-4
+    a, b = np.concatenate([turned(-little), x]), np.concatenate([turned(angle + little), turned(angle)])
+    found = [np.stack(p, 1) for p in vl.meet(a, b, vl.cover(a), vl.cover(b), 0.9)]
+    pairs = set(map(tuple, np.concatenate(found).tolist())) if found else set()
+    assert pairs == set(zip(*map(np.ndarray.tolist, np.nonzero(a @ b.T >= 0.9)), strict=True)) and len(pairs) >= 300
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3), (200, 150)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
