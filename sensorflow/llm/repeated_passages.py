@@ -165,7 +165,7 @@ def repeats(docs: DataFrame) -> DataFrame:
                     if met.setdefault(around, (doc, i)) == (doc, i):
                         rows.append((s, s, around, doc, i, a - i, j - i))
                     else:  # an earlier copy is in this batch, so this one is not the first anywhere
-                        rows.append((doc * 7919 + i, xxhash.xxh3_64_intdigest(around) >> 1, None, doc, i, a - i, j - i))
+                        rows.append(((doc * 7919 + i) % 2**62, xxhash.xxh3_64_intdigest(around) >> 1, None, doc, i, a - i, j - i))
             columns = list(zip(*rows, strict=True)) or [[]] * 7
             kinds = [pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["deal", "seed", "around", "id", "start", "anchor", "length"])

@@ -48,6 +48,13 @@ def test_equals_brute_force(spark):
     assert rp.without_repeats(df.limit(0)).count() == 0
 
 
+def test_ids_of_64_bits(spark):
+    rng = np.random.default_rng(13)
+    text = "".join(rng.choice(list("abcdefgh"), 500))
+    rows = [(i, text) for i in (-(2**63), -5, 4 * 10**18, 4 * 10**18 + 1, 2**63 - 1)]
+    assert digests(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)) == brute_force(rows)
+
+
 def test_repeats_are_maximal_groups_with_all_occurrences(spark):
     rng = np.random.default_rng(12)
     passage = "".join(rng.choice(list("abcdefgh"), 120))
