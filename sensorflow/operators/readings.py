@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.payload import classify, encode_payload, parse_steps
+from sensorflow.operators.ids import with_ids
 from sensorflow.schemas import READING_COLUMNS, READING_FIELDS, RECORD_KEY, SENSOR_STREAMS
 
 
@@ -142,23 +143,10 @@ def decode_each_stream(
     return [decode_readings(feed, [name]) for name in streams]
 
 
-def record_id(*key: str) -> Column:
-    """Stable 64-bit surrogate id of a record, derived from its key alone.
-
-    The same record gets the same id on every run and restart, so replays
-    never create a second id for it. Uniqueness rests on the 64-bit hash;
-    the collision bound is discussed in the project notes.
-    """
-    cols = key or RECORD_KEY
-    return F.xxhash64(*[F.col(c) for c in cols])
-
-
 def project_log_rows(readings: DataFrame) -> DataFrame:
-    """Log-table columns of readings with a stable surrogate ``id``."""
-    return readings.select(
-        record_id().alias("id"),
-        "stream", "shard", "seq", "device_id", "sensor_type", "timestamp", "value", "unit",
-    )
+    """Log-table columns of readings with a unique surrogate ``id``."""
+    columns = ["stream", "shard", "seq", "device_id", "sensor_type", "timestamp", "value", "unit"]
+    return with_ids(readings.select(columns))[0]
 
 
 def encode_readings(readings: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from sensorflow.functions.timefmt import parse_event_ts
 from sensorflow.schemas import READING
 from sensorflow.sinks import tables as tb
-from sensorflow.streaming.arrival import Carried, instant
+from sensorflow.sinks.carried import Carried
+from sensorflow.streaming.arrival import instant
 
 DROPPED = "dropped_late"
 DROPPED_SCHEMA = T.StructType([

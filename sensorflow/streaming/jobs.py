@@ -29,9 +29,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.operators.readings import decode_all, only_streams, positive, record_id
+from sensorflow.operators.ids import NUMBERS, with_ids
+from sensorflow.operators.readings import decode_all, only_streams, positive
 from sensorflow.schemas import ENVELOPE, RECORD_KEY
 from sensorflow.sinks import tables as tb
+from sensorflow.sinks.carried import Carried
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
@@ -40,10 +42,9 @@ ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
 
 def log_rows(batch: DataFrame) -> DataFrame:
-    """Log-table rows of the positive readings in a batch of decoded records."""
+    """Log-table rows, still without ids, of the positive readings in a batch of decoded records."""
     ok = batch.filter(F.col("_reason").isNull() & positive(F.col("_value")))
     return ok.select(
-        record_id().alias("id"),
         "stream", "shard", "seq",
         *[F.col(f"_{f}").alias(f) for f in ("device_id", "sensor_type", "timestamp", "value", "unit")],
     )
@@ -65,15 +66,20 @@ OnWritten = Callable[[str, int], None]
 
 def _log_writer(root: str, quarantine: bool, strict: bool, on_written: OnWritten | None = None):
     ledger = ledger_dir(root, "log")
+    numbers = None
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal numbers
+        numbers = numbers or Carried(batch.sparkSession, tb.table_dir(root, "log_numbers"), NUMBERS)
         batch = tb.unseen(batch, ledger, RECORD_KEY, batch_id).persist()
         try:
             if strict:
                 bad = batch.filter(F.col("_reason").isNotNull()).select("stream", "shard", "seq", "_reason").first()
                 if bad is not None:
                     raise ValueError(f"undecodable record {bad.stream}/{bad.shard}/{bad.seq}: {bad._reason}")
-            tb.write_batch(log_rows(batch), tb.table_dir(root, tb.LOG), batch_id)
+            rows, given = with_ids(log_rows(batch), numbers.before(batch_id))
+            tb.write_batch(rows, tb.table_dir(root, tb.LOG), batch_id)
+            numbers.write(given, batch_id)
             if quarantine:
                 tb.write_batch(quarantine_rows(batch), tb.table_dir(root, tb.QUARANTINE), batch_id)
             for table in (tb.LOG, tb.QUARANTINE) if on_written else ():
