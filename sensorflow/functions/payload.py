@@ -68,10 +68,14 @@ def parse_steps(payload: Column) -> tuple[Column, Column, Column]:
 
 
 def _as_sent(text: Column, name: str, value: Column) -> Column:
-    """A number keeps its JSON text, such as ``1.50``; everything else is left alone."""
-    sent = F.regexp_extract(text, rf'(?s).*"{name}"\s*:\s*(-?[0-9][0-9.eE+\-]*)\s*[,}}]', 1)
+    """A number keeps its JSON text, such as ``1.50``; everything else is left alone.
+
+    The last entry of the name counts. If it is quoted, it was no number.
+    """
+    sent = F.regexp_extract(text, rf'(?s).*"{name}"\s*:\s*(?:"|(-?[0-9][0-9.eE+\-]*)\s*[,}}])', 1)
     same = sent.try_cast("double") == F.replace(value, F.lit('"'), F.lit("")).try_cast("double")
-    return F.when(value.rlike(_REWRITTEN), F.when(same, sent).otherwise(value)).otherwise(value)
+    # Digits, signs and quotes sort before ":", so most texts need no pattern.
+    return F.when((value < ":") & value.rlike(_REWRITTEN), F.when(same, sent).otherwise(value)).otherwise(value)
 
 
 def _one_value(text: Column) -> Column:

@@ -44,9 +44,11 @@ def distinct_records(
     return df.distinct()
 
 
-def decode_all(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
+def decode_all(feed: DataFrame, payload_col: str = "payload", names: Sequence[str] = READING_FIELDS) -> DataFrame:
     """Every input row with its decoded fields and ``reason`` (null when accepted).
 
+    ``names`` are the fields to decode; those left out cost nothing.
+
     The parse results feed a generator (``inline`` of a one-element array), so
     later filters on the decoded fields are not pushed below it and each payload
     is parsed exactly once, however many decoded columns are used downstream.
@@ -54,18 +56,18 @@ def decode_all(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     text, parsed, keys = parse_steps(F.col(payload_col))
     staged = feed.select(*feed.columns, text.alias("_text"), parsed.alias("_parsed"), keys.alias("_keys"))
     fields = classify(F.col("_text"), F.col("_parsed"), F.col("_keys"))
-    renamed = F.struct(*[fields[name].alias(f"_{name}") for name in (*READING_FIELDS, "reason")])
+    renamed = F.struct(*[fields[name].alias(f"_{name}") for name in (*names, "reason")])
     return staged.select(*feed.columns, F.inline(F.array(renamed)))
 
 
-def _accepted(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
-    fields = [F.col(f"_{name}").alias(name) for name in READING_FIELDS]
+def _accepted(decoded: DataFrame, keep: Sequence[str], names: Sequence[str] = READING_FIELDS) -> DataFrame:
+    fields = [F.col(f"_{name}").alias(name) for name in names]
     return decoded.filter(F.col("_reason").isNull()).select(*[F.col(c) for c in keep], *fields)
 
 
-def decoded_rows(feed: DataFrame) -> DataFrame:
+def decoded_rows(feed: DataFrame, names: Sequence[str] = READING_FIELDS) -> DataFrame:
     """Accepted readings per input row, before collapsing repeated deliveries."""
-    return _accepted(decode_all(feed), ("stream", "shard", "seq", "arrival_ts"))
+    return _accepted(decode_all(feed, names=names), ("stream", "shard", "seq", "arrival_ts"), names)
 
 
 def decode_readings(feed: DataFrame, streams: Iterable[str] | None = None) -> DataFrame:
@@ -121,7 +123,8 @@ def positive_readings(
     The filter runs before de-duplication, so the shuffle carries only kept rows;
     ``columns`` narrows the rows to the record key and the named columns first.
     """
-    kept = filter_positive(decoded_rows(only_streams(feed, streams)))
+    names = [f for f in READING_FIELDS if columns is None or f == "value" or f in columns]
+    kept = filter_positive(decoded_rows(only_streams(feed, streams), names))
     if columns is not None:
         wanted = [*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY]]
         return distinct_records(kept.select(*wanted))

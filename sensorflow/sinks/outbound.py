@@ -7,6 +7,8 @@ service through an injectable client, retrying rejected items.
 
 from __future__ import annotations
 
+import time
+from collections import deque
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -41,6 +43,52 @@ def write_kafka(records: DataFrame, options: dict[str, str]) -> None:
     records.write.format("kafka").options(**options).save()
 
 
+# --- sending ------------------------------------------------------------------------
+
+ACKNOWLEDGED = T.StructType([T.StructField("record_id", T.StringType()), T.StructField("error", T.StringType()), T.StructField("attempts", T.IntegerType())])
+
+
+def send_records(
+    records: DataFrame,
+    client_factory: Callable[[], object],
+    max_records: int = 500,
+    max_bytes: int = 4_000_000,
+    retries: int = 5,
+    wait_s: float = 0.2,
+) -> DataFrame:
+    """Send ``record_id, body`` rows from the tasks; one row per record says what became of it.
+
+    ``client.send(list of (record_id, body))`` returns an error, or None, for each record.
+    Only records that were rejected are sent again, with growing pauses, together with
+    the next ones. ``error`` is null for accepted records. A task that is repeated sends
+    its records again, so the service has to know them by id.
+    """
+    ship_package(records.sparkSession)
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = client_factory()
+        for batch in batches:
+            waiting = deque((key, body, 0) for key, body in zip(batch["record_id"], batch["body"], strict=True))
+            done: list[tuple[str, str | None, int]] = []
+            while waiting:
+                size, part = 0, []
+                while waiting and len(part) < max_records and (not part or size + len(waiting[0][1]) <= max_bytes):
+                    size += len(waiting[0][1])
+                    part.append(waiting.popleft())
+                again = []
+                for (key, body, tries), error in zip(part, client.send([r[:2] for r in part]), strict=True):
+                    if error is None or tries == retries:
+                        done.append((key, error, tries + 1))
+                    else:
+                        again.append((key, body, tries + 1))
+                if again:
+                    time.sleep(wait_s * 2 ** min(r[2] for r in again) / 2)
+                    waiting.extendleft(reversed(again))
+            yield pd.DataFrame(done, columns=["record_id", "error", "attempts"])
+
+    return records.select("record_id", "body").mapInPandas(send, ACKNOWLEDGED)
+
+
 # --- search index -------------------------------------------------------------------
 
 
@@ -57,50 +105,10 @@ def bulk_actions(readings: DataFrame, index_prefix: str = "sensor-readings-") ->
     )
 
 
-BULK_STATUS = T.StructType([
-    T.StructField("doc_id", T.StringType()),
-    T.StructField("ok", T.BooleanType()),
-    T.StructField("error", T.StringType()),
-])
-
-
-def send_bulk(
-    actions: DataFrame,
-    client_factory: Callable[[], object],
-    max_actions: int = 500,
-    retries: int = 3,
-) -> DataFrame:
-    """Send actions per partition in bulk requests, retrying the rejected ones.
-
-    ``client.bulk(list of (index, doc_id, doc))`` returns one error (or None) per
-    action. Returns a status row per action.
-    """
-    ship_package(actions.sparkSession)
-
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = client_factory()
-        for pdf in batches:
-            for start in range(0, len(pdf), max_actions):
-                chunk = list(pdf.iloc[start:start + max_actions][["index", "doc_id", "doc"]].itertuples(index=False, name=None))
-                errors: dict[str, str | None] = {}
-                pending = chunk
-                for _ in range(retries + 1):
-                    if not pending:
-                        break
-                    result = client.bulk(pending)
-                    nxt = []
-                    for action, err in zip(pending, result):
-                        errors[action[1]] = err
-                        if err is not None:
-                            nxt.append(action)
-                    pending = nxt
-                yield pd.DataFrame({
-                    "doc_id": [a[1] for a in chunk],
-                    "ok": [errors[a[1]] is None for a in chunk],
-                    "error": [errors[a[1]] for a in chunk],
-                })
-
-    return actions.mapInPandas(send, BULK_STATUS)
+def bulk_records(actions: DataFrame) -> DataFrame:
+    """Actions as records to send: two lines of JSON each, the action and its document."""
+    action = F.to_json(F.struct(F.struct(F.col("index").alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
+    return actions.select(F.col("doc_id").alias("record_id"), F.concat(action, F.lit("\n"), F.col("doc"), F.lit("\n")).alias("body"))
 
 
 # --- delivery batches ----------------------------------------------------------------
@@ -160,3 +168,8 @@ def delivery_batches(
             yield pd.DataFrame({"batch_id": out_ids, "record_count": out_counts, "byte_count": out_sizes, "body": out_bodies})
 
     return data.mapInPandas(pack, BATCH_SCHEMA)
+
+
+def delivery_records(readings: DataFrame) -> DataFrame:
+    """Encoded readings as records to send, one line each."""
+    return readings.select(F.concat_ws("/", "stream", "shard", "seq").alias("record_id"), F.concat(F.col("payload").cast("string"), F.lit("\n")).alias("body"))

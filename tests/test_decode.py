@@ -117,6 +117,8 @@ def test_strict_payload_edges(spark):
         (b'{"value":1e400}', None, float("inf"), None),
         (b'{"value":"1.5\\n"}', "bad_value", None, None),
         (b'{"value":1,"device_id":1.50}', None, 1.0, "1.50"),
+        (b'{"device_id":1.0,"value":1,"device_id":"1.00"}', None, 1.0, "1.00"),
+        (b'{"device_id":"1.00","value":1,"device_id": 1.0}', None, 1.0, "1.0"),
         (b'{"value":1,"device_id":1e2}', None, 1.0, "1e2"),
         (b'{"value":1,"device_id":"1e2"}', None, 1.0, "1e2"),
         (b'{"value":1,"device_id":"a}b"}', None, 1.0, "a}b"),
