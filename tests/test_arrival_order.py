@@ -1,6 +1,7 @@
 """Streams in arrival order: the same rows however the feed is cut, also after a restart."""
 
 import datetime as dt
+import time
 
 import numpy as np
 import pytest
@@ -193,3 +194,21 @@ def test_repeated_step_changes_nothing(spark, positive):
         order.advance(rows if step == 0 else rows.limit(0), clock, step, False)
     assert arrival.read_ordered(spark, root).count() == positive.count()
     assert tb.read_rows(spark, tb.table_dir(root, tb.WINDOWS), tb.WINDOWS_SCHEMA).count() == windows.minute_summary(positive).count()
+
+
+def test_a_live_stream_that_goes_idle_closes_its_last_window(spark, tmp_path):
+    root, folder = new_run_dir(spark, "live"), str(tmp_path / "feed")
+    feed = reading_rows(spark, [("a", "energy", 1, at(0)), ("a", "energy", 3, at(0, 30))])
+    feed.coalesce(1).write.parquet(folder)
+    order = arrival.ArrivalOrder(spark, root, [closing.arrival_windows(spark, root)], idle_s=4)
+    query = arrival.watch_in_order(spark.readStream.schema(feed.schema).parquet(folder), order, "1 second")
+    try:
+        deadline = time.time() + 90
+        while time.time() < deadline and query.isActive:
+            rows = tb.read_rows(spark, tb.table_dir(root, tb.WINDOWS), tb.WINDOWS_SCHEMA).collect()
+            if rows:
+                break
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert [(r.window_start, r.avg_value, r.event_count) for r in rows] == [(at(0), 2.0, 2)]
