@@ -2,9 +2,10 @@
 
 A classifier learned from a labelled table gives every document a probability for
 each domain. Each document then gets a rate, its expected number of copies, so that
-the domains' expected token totals meet their targets while the rates stay as near to
-1 as they can. Newton steps find one number per domain from which every rate follows;
-only sums over the domains and their pairs reach the driver.
+the domains' expected token totals meet their targets in the least-squares sense.
+Projected gradient steps find the rates. A step is one number per domain, so each task
+works out its rates from the steps taken so far, and only the domains' totals reach the
+driver.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import logging
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -83,12 +84,13 @@ class DomainModel:
         return p / p.sum()
 
 
-def fit_domains(labelled: DataFrame, examples: int = EXAMPLES) -> DomainModel:
-    """Learn from ``doc_id, text, domain``; every domain of the table is known.
+def fit_domains(docs: DataFrame, labelled: DataFrame, examples: int = EXAMPLES) -> DomainModel:
+    """Learn from the ``text`` of ``docs`` whose ``doc_id`` has a ``domain`` in ``labelled``.
 
-    About ``examples`` rows are chosen by a hash of the id, and more of the domains that
-    would have fewer than ``RARE``. Rows with a null domain are left out; without any row
-    there is one domain, "all".
+    About ``examples`` documents are chosen by a hash of the id, and more of the domains
+    that would have fewer than ``RARE``; only the chosen ids go to the texts. Every domain
+    of ``labelled`` is known. Rows with a null domain are left out; without any row there
+    is one domain, "all".
     """
 
     def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,15 +98,17 @@ def fit_domains(labelled: DataFrame, examples: int = EXAMPLES) -> DomainModel:
             packed = [hashed(t).astype("<i4").tobytes() for t in b.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(packed, pa.binary())], ["domain", "words"])
 
-    ship_package(labelled.sparkSession)
-    rows = labelled.filter("domain is not null").select("doc_id", "domain", "text")
+    ship_package(docs.sparkSession)
+    rows = labelled.filter("domain is not null").select("doc_id", "domain")
     sizes = {r.domain: r.n for r in rows.groupBy("domain").agg(F.count("*").alias("n")).orderBy("domain").collect()}
     if not sizes:
         return DomainModel(["all"], [], [0])
     total = sum(sizes.values())
     share = F.create_map(*[F.lit(x) for d, n in sizes.items() for x in (d, max(examples / total, RARE / n))])
     chance = F.pmod(F.xxhash64("doc_id", F.lit("example")), F.lit(1 << 30)) / float(1 << 30)
-    found = rows.filter(chance < share[F.col("domain")]).select("domain", "text").mapInArrow(shorten, "domain string, words binary").collect()
+    chosen = rows.filter(chance < share[F.col("domain")]).dropDuplicates(["doc_id"])
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("domain", "text")
+    found = texts.mapInArrow(shorten, "domain string, words binary").collect()
     return DomainModel(list(sizes), [(r.domain, np.frombuffer(r.words, "<i4")) for r in found], list(sizes.values()))
 
 
@@ -124,14 +128,32 @@ def memberships(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", tex
     return rows.mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, tokens long, p array<double>").withColumnRenamed("id", id_col)
 
 
-def rates(members: DataFrame, targets: Sequence[float], least: float = 0.0, steps: int = 100, near: float = 1e-3) -> DataFrame:
+class RateSteps:
+    """The steps taken so far, from which the rate of any document follows."""
+
+    def __init__(self, start: np.ndarray, least: float):
+        self.start, self.least = start, least
+        self.moves: list[np.ndarray] = []
+        self.momentum: list[float] = []
+
+    def rates(self, p: np.ndarray, momentum: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Rates of documents with the probabilities ``p``, and where the next step starts from."""
+        rate = before = np.maximum(self.least, 1 + p @ self.start)
+        if self.moves:
+            for move, m in zip((p @ np.array(self.moves).T).T, self.momentum, strict=True):
+                before, rate = rate, np.maximum(self.least, rate + m * (rate - before) + move)
+        return rate, rate + momentum * (rate - before)
+
+
+def rates(members: DataFrame, targets: Sequence[float], least: float = 0.0, steps: int = 200, near: float = 1e-3) -> DataFrame:
     """``members`` with the column ``rate``, at least ``least``.
 
-    A rate is 1 plus the document's probabilities times one number per domain. These
-    numbers minimise a convex function whose slope is what the totals miss, so each
-    Newton step needs one pass over the table. Stops when every total is within
-    ``near`` of its target. Targets that no rates can meet are met as nearly as
-    possible, and the greatest miss is logged. A table without tokens keeps rate 1.
+    Minimises the sum of squared misses of the domains' totals, each divided by its
+    target. It starts from the smallest change of all rates that would meet the targets
+    if rates had no lower bound; then each accelerated gradient step, projected onto that
+    bound, takes one pass over the table. Stops when every total is within ``near`` of its
+    target or the misses shrink no further; the greatest miss left is logged. A table
+    without tokens keeps rate 1.
     """
     members = members.drop("rate")
     targets = np.array(targets, float)
@@ -140,56 +162,54 @@ def rates(members: DataFrame, targets: Sequence[float], least: float = 0.0, step
     def matrix(column: pa.Array) -> np.ndarray:
         return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
-    def sums(x: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Value, totals of the domains and curvature at ``x``."""
+    def summed(part: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+        """Sum over all documents of what ``part`` makes of their tokens and probabilities."""
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            value, total, curve = 0.0, np.zeros(n), np.zeros((n, n))
+            total = np.zeros(size)
             for b in batches:
                 if b.num_rows:
-                    tokens, p = b.column(0).to_numpy(), matrix(b.column(1))
-                    move = p @ x
-                    free = 1 + move > least
-                    value += tokens @ np.where(free, move + move**2 / 2, least * move - (least - 1) ** 2 / 2)
-                    total += (tokens * np.maximum(least, 1 + move)) @ p
-                    curve += (p * (tokens * free)[:, None]).T @ p
-            out = np.concatenate([[value], total, curve.ravel()])
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(out)), pa.int32()), pa.array(out)], ["k", "total"])
-
-        out = np.zeros(1 + n + n * n)
+                    total += part(b.column(0).to_numpy().astype(float), matrix(b.column(1)))
+            yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), pa.array(total)], ["k", "total"])
+
+        out = np.zeros(size)
         for r in members.select("tokens", "p").mapInArrow(run, "k int, total double").groupBy("k").agg(F.sum("total").alias("t")).collect():
             out[r.k] = r.t
-        return out[0], out[1 : n + 1], out[n + 1 :].reshape(n, n)
+        return out
 
-    x = np.zeros(n)
-    value, now, curve = sums(x)
+    found = summed(lambda tokens, p: np.concatenate([tokens @ p, ((p * tokens[:, None]).T @ p).ravel()]), n + n * n)
+    now, shared = found[:n], found[n:].reshape(n, n)
     if not now.any():
         return members.withColumn("rate", F.lit(1.0))
-    soft = 1e-6 * np.maximum(now, 1)  # keeps the numbers finite when targets are out of reach
-
-    def missed() -> float:
-        return float(np.max(np.abs(now - targets) / np.maximum(targets, 1)))
-
-    for _ in range(steps):
-        slope = now - targets + soft * x
-        if missed() <= near or np.all(np.abs(slope) <= 1e-7 * np.maximum(targets, 1)):
+    weight = 1 / np.maximum(targets, 1e-3 * max(targets.sum(), 1) / n)
+    pace = 1 / np.linalg.eigvalsh(np.sqrt(weight)[:, None] * shared * np.sqrt(weight)).max()
+    taken = RateSteps(np.linalg.lstsq(shared, targets - now, rcond=1e-9)[0], least)
+    values, age = [], 0
+
+    while True:
+        momentum = age / (age + 3)
+
+        def totals(tokens: np.ndarray, p: np.ndarray, momentum: float = momentum) -> np.ndarray:
+            return np.concatenate([(tokens * r) @ p for r in taken.rates(p, momentum)])
+
+        found = summed(totals, 2 * n)
+        now, ahead = found[:n], found[n:]
+        missed = float(np.max(np.abs(now - targets) / np.maximum(targets, 1)))
+        values.append(float(weight @ (now - targets) ** 2))
+        if missed <= near or len(values) > steps or (len(values) > 10 and values[-1] > 0.999 * values[-10]):
             break
-        step, length = -np.linalg.solve(curve + np.diag(soft), slope), 1.0
-        height = value - targets @ x + soft @ x**2 / 2
-        while True:
-            to = x + length * step
-            value, now, curve = sums(to)
-            if value - targets @ to + soft @ to**2 / 2 <= height + 1e-4 * length * (slope @ step) + 1e-10 * abs(height) or length < 1e-6:
-                break
-            length /= 2
-        x = to
-    if missed() > near:
-        logging.getLogger(__name__).warning("token totals miss their targets by up to %.2g of the target", missed())
+        if len(values) > 1 and values[-1] > values[-2]:  # momentum carried it too far
+            age, momentum, ahead = 0, 0.0, now
+        taken.moves.append(pace * weight * (targets - ahead))
+        taken.momentum.append(momentum)
+        age += 1
+    if missed > near:
+        logging.getLogger(__name__).warning("token totals miss their targets by up to %.2g of the target", missed)
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             p = matrix(b.column("p")) if b.num_rows else np.zeros((0, n))
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(np.maximum(least, 1 + p @ x))], [*b.schema.names, "rate"])
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(taken.rates(p)[0])], [*b.schema.names, "rate"])
 
     return members.mapInArrow(finish, T.StructType([*members.schema, T.StructField("rate", T.DoubleType())]))
 
@@ -210,14 +230,14 @@ def smoothed_targets(members: DataFrame, domains: int, power: float = 0.7) -> li
 def mix(docs: DataFrame, labelled: DataFrame, power: float = 0.7, least: float = 0.0, weights: dict[str, float] | None = None) -> DataFrame:
     """``doc_id, tokens, domain, rate, copies`` for every row of ``docs``.
 
-    ``labelled`` has ``doc_id, text, domain``. ``weights`` gives target shares by
+    ``labelled`` has ``doc_id, domain``. ``weights`` gives target shares by
     domain name, of as many tokens as there are (a domain not named: 0); without it
     the targets are :func:`smoothed_targets`. ``domain`` is the likeliest one;
     ``copies`` rounds the rate up or down by a hash of the id, so that it is right
     on average. Null and empty texts have no tokens and the prior's probabilities.
     """
     checkpoint_root(docs.sparkSession)
-    model = fit_domains(labelled)
+    model = fit_domains(docs, labelled)
     members = memberships(docs, model).checkpoint()
     if weights is None:
         targets = smoothed_targets(members, len(model.domains), power)
@@ -230,10 +250,10 @@ def mix(docs: DataFrame, labelled: DataFrame, power: float = 0.7, least: float =
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents with their language and quality as domain, such as ``en-1``."""
+    """``doc_id, domain`` of labelled documents: language and quality, such as ``en-1``."""
     marked = labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     domain = F.concat_ws("-", F.coalesce("lang", F.lit("?")), F.col("quality").cast("string"))
-    return docs.select("doc_id", "text", "lang").join(marked, "doc_id").select("doc_id", "text", domain.alias("domain"))
+    return docs.select("doc_id", "lang").join(marked, "doc_id").groupBy("doc_id").agg(F.min(domain).alias("domain"))
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:

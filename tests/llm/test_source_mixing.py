@@ -47,6 +47,26 @@ def test_rates_meet_targets_of_domains_hard_to_tell_apart(spark):
 
 def test_rare_domains_are_known(spark):
     rows = [(i, "bee boa" if i == 7 else "ant ape", "b" if i == 7 else "a") for i in range(2000)]
-    model = sm.fit_domains(spark.createDataFrame(rows, "doc_id long, text string, domain string"), examples=20)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    model = sm.fit_domains(docs, docs.select("doc_id", "domain"), examples=20)
     assert model.domains == ["a", "b"]
     assert np.argmax(model.soften(model.evidence(sm.hashed("bee boa")), 30.0)) == 1
+
+
+def test_rates_equal_brute_force_least_squares(spark):
+    rng = np.random.default_rng(8)
+    p, tokens = rng.dirichlet([0.5, 0.5, 0.5], 60), rng.integers(1, 500, 60)
+    df = spark.createDataFrame([(int(n), x.tolist()) for n, x in zip(tokens, p, strict=True)], "tokens long, p array<double>")
+    targets = np.array([2.0, 0.9, 0.2]) * (tokens @ p)  # out of reach when no document may go
+
+    def value(rate):
+        return float((((tokens * rate) @ p - targets) ** 2 / targets).sum())
+
+    rate, held = np.ones(60), tokens[:, None] * p
+    for _ in range(3000):  # best rate of one document after the other
+        for i, row in enumerate(held):
+            miss = rate @ held - targets
+            rate[i] = max(1.0, rate[i] - (row * miss / targets).sum() / (row**2 / targets).sum())
+    got = np.array([r.rate for r in sm.rates(df, targets.tolist(), least=1.0).collect()])
+    assert got.min() >= 1
+    assert value(got) <= 1.02 * value(rate)
