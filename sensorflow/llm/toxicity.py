@@ -3,10 +3,14 @@
 A document is compared with a bounded sample of labelled documents by exact cosine
 over all of its words. A word weighs its TF-IDF, raised by how far its spread over the
 two labels departs from chance, so insults of a small language count although few
-documents hold them. Common words are compared by one matrix product for many texts,
-the others through an inverted index; no word and no example is passed over. The votes
-of the nearest examples count by their similarity, and a calibration fitted on the sample turns the
+documents hold them. Rare words are looked up in an inverted index. For common words
+the index keeps their greatest weight in each block of examples; only blocks that can
+still hold one of the nearest examples are compared in full. The votes of the nearest
+examples count by their similarity, and a calibration fitted on the sample turns the
 vote into a probability.
+
+Tasks build the index and cast the votes of the calibration. Words are known by 63-bit
+hashes, so what passes through the driver is small integers.
 """
 
 from __future__ import annotations
@@ -19,48 +23,61 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.llm.scratch import Scratch
 from sensorflow.session import ship_package
 from sensorflow.sources.tables import read_table
 
 EXAMPLES = 20_000  # labelled documents used at most
-COMMON = 0.08  # share of the examples from which on a term has a matrix column
+COMMON = 0.08  # share of the examples from which on a term is bounded by block
+BLOCK = 256  # examples in a block
 BATCH = 64  # texts compared at a time
 WORDS = re.compile(r"\w+").findall
 
 
-def compact(x: np.ndarray) -> np.ndarray:
-    return x.astype(np.min_scalar_type(int(x.max())))
+def word_hash(word: str) -> int:
+    return xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) >> 1
+
+
+class Vocabulary(dict):
+    """Word to number of its term, -1 if no example holds it; a bounded store of words looked up."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = hashes
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        h = word_hash(word)
+        at = int(np.searchsorted(self.hashes, h))
+        self[word] = term = at if at < len(self.hashes) and self.hashes[at] == h else -1
+        return term
 
 
 class ExampleIndex:
-    """Unit TF-IDF vectors: a matrix for the common terms, posting lists for the others.
+    """Unit TF-IDF vectors of examples: posting lists for rare terms, blocks with upper bounds for common ones.
 
-    Built from the ``count`` of each ``term`` in each ``example``, in the order of the
-    examples. Only these small integers are sent to the executors, not the weights.
+    Built from the ``count`` of each ``term`` in each ``example``. The bounds are close
+    if examples that follow each other are alike.
     """
 
     def __init__(self, example: np.ndarray, term: np.ndarray, count: np.ndarray, labels: np.ndarray, ids: list, idf: np.ndarray, near: int = 25):
+        self.labels, self.ids, self.idf, self.near = labels, ids, idf, near
         order = np.argsort(term, kind="stable")
-        size = np.bincount(term, minlength=len(idf))
-        self.__setstate__((compact(example[order]), compact(count[order]), compact(size), labels, ids, idf, near))
-
-    def __getstate__(self) -> tuple:
-        return self.state
-
-    def __setstate__(self, state: tuple) -> None:
-        self.state = state
-        example, count, size, self.labels, self.ids, self.idf, self.near = state
-        n, size = len(self.ids), size.astype(np.int64)
-        weight = (1 + np.log(count.astype(float))) * np.repeat(self.idf, size)
+        example, term = example[order], term[order]
+        n, size = len(ids), np.bincount(term, minlength=len(idf))
+        weight = (1 + np.log(count[order].astype(float))) * idf[term]
         weight /= np.sqrt(np.bincount(example, weight**2, n))[example]
         common = size > COMMON * n
         self.column = np.where(common, np.cumsum(common) - 1, -1)
-        at = np.repeat(self.column, size)
-        self.common = np.zeros((int(common.sum()), n))
-        self.common[at[at >= 0], example[at >= 0]] = weight[at >= 0]
+        at = self.column[term]
+        self.blocks = np.zeros((-(-n // BLOCK), int(common.sum()), BLOCK))
+        self.blocks[example[at >= 0] // BLOCK, at[at >= 0], example[at >= 0] % BLOCK] = weight[at >= 0]
+        self.most = self.blocks.max(2, initial=0).T
         self.example, self.weight = example[at < 0], weight[at < 0]
         self.start = np.concatenate([[0], np.cumsum(np.where(common, 0, size))])
 
@@ -70,23 +87,42 @@ class ExampleIndex:
         w = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
         return terms, w / np.sqrt(w @ w + unseen) if len(w) else w
 
+    def scores(self, units: list[tuple[np.ndarray, np.ndarray]], near: int) -> np.ndarray:
+        """Similarity of each text to each example: exact for the ``near`` best, never too high for the others."""
+        q = np.zeros((len(units), self.blocks.shape[1]))
+        out = np.zeros((len(units), len(self.blocks), BLOCK))
+        for k, (terms, weights) in enumerate(units):
+            at = self.column[terms]
+            q[k, at[at >= 0]] = weights[at >= 0]
+            a, size = self.start[terms], self.start[terms + 1] - self.start[terms]
+            if total := int(size.sum()):
+                at = np.arange(total) + np.repeat(a - np.cumsum(size) + size, size)
+                out[k] = np.bincount(self.example[at], self.weight[at] * np.repeat(weights, size), out[k].size).reshape(-1, BLOCK)
+        bound = out.max(2) + q @ self.most
+
+        def complete(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(0)):
+                rows = np.flatnonzero(wanted[:, block])
+                out[rows, block] += q[rows] @ self.blocks[block]
+
+        first = np.argsort(-bound, 1)[:, :4]
+        wanted = np.zeros(bound.shape, bool)
+        np.put_along_axis(wanted, first, True, 1)
+        complete(wanted)
+        found = np.take_along_axis(out, first[:, :, None], 1).reshape(len(units), -1)
+        least = np.partition(found, -near)[:, -near] if found.shape[1] > near else np.zeros(len(units))
+        complete(~wanted & (bound >= least[:, None] - 1e-9))
+        return out.reshape(len(units), -1)
+
     def nearest(self, texts: Sequence[dict[int, int]], skip: Sequence[int] | None = None, unseen: Sequence[float] | None = None) -> list[list[tuple[float, int]]]:
         """``(similarity, example)`` of the examples nearest to each text, best first, ties by position.
 
         ``skip`` names one example per text that is left out.
         """
         units = [self.unit(c, u) for c, u in zip(texts, unseen or [0.0] * len(texts), strict=True)]
-        q = np.zeros((len(texts), len(self.common)))
-        for row, (terms, weights) in zip(q, units, strict=True):
-            at = self.column[terms]
-            row[at[at >= 0]] = weights[at >= 0]
         out = []
-        for k, (score, (terms, weights)) in enumerate(zip(q @ self.common, units, strict=True)):
-            a, size = self.start[terms], self.start[terms + 1] - self.start[terms]
-            if total := int(size.sum()):
-                at = np.arange(total) + np.repeat(a - np.cumsum(size) + size, size)
-                score += np.bincount(self.example[at], self.weight[at] * np.repeat(weights, size), len(score))
-            if skip:
+        for k, score in enumerate(self.scores(units, self.near + (skip is not None))):
+            if skip is not None:
                 score[skip[k]] = 0
             least = np.partition(score, -self.near)[-self.near] if len(score) > self.near else 0
             best = np.flatnonzero((score >= least) & (score > 0))
@@ -107,110 +143,147 @@ def term_weights(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: in
     return np.log1p(n / df) * (1 + 2 * np.maximum(ratio, 0))
 
 
-class ToxicityModel:
-    """Learns from examples given as ids, labels and the word counts of each."""
-
-    def __init__(self, ids: list, labels: np.ndarray, sizes: np.ndarray, words: pa.DictionaryArray, counts: np.ndarray):
-        self.vocabulary = {w: i for i, w in enumerate(words.dictionary.to_pylist())}
-        self.prior = (labels.sum() + 0.5) / (len(labels) + 1)
-        self.knots = np.array([[0.0, 0.0], [1.0, 1.0]])
-        self.index, self.unseen = None, 0.0
-        if not self.vocabulary:
-            return
-        terms, ends = words.indices.to_numpy(), np.cumsum(sizes)
-        df = np.bincount(terms, minlength=len(self.vocabulary)).astype(float)
-        toxic = np.bincount(terms, np.repeat(labels, sizes), len(self.vocabulary))
-        weights = term_weights(toxic, df - toxic, int(labels.sum()), int(len(labels) - labels.sum()))
-        self.unseen = float(weights[df == df.min()].mean())  # a new word weighs as much as the rarest known ones
-
-        def vector(i: int) -> dict[int, int]:
-            part = slice(ends[i] - sizes[i], ends[i])
-            return dict(zip(terms[part].tolist(), counts[part].tolist(), strict=True))
-
-        self.index = ExampleIndex(np.repeat(np.arange(len(ids)), sizes), terms, counts, labels, ids, weights)
-        votes = []
-        for at in range(0, len(ids), BATCH):
-            part = range(at, min(at + BATCH, len(ids)))
-            votes += map(self.vote, self.index.nearest([vector(i) for i in part], skip=list(part)))
-        self.calibrate([(v, y) for v, y, n in zip(votes, labels, sizes, strict=True) if n])
+class LabelledExamples:
+    """What tasks need to find and ask the nearest examples; sent as small integers, indexed on arrival."""
+
+    def __init__(self, hashes: np.ndarray, size: np.ndarray, example: np.ndarray, count: np.ndarray, labels: np.ndarray, ids: list):
+        """``hashes`` of the words, ascending; each is in ``size`` of the examples, ``count`` times."""
+        self.state = hashes, size, example, count, labels, ids
+
+    def __getstate__(self) -> tuple:
+        return self.state
+
+    def __setstate__(self, state: tuple) -> None:
+        hashes, size, example, count, labels, ids = state
+        term = np.repeat(np.arange(len(hashes)), size)
+        toxic = np.bincount(term, labels[example], len(hashes))
+        weights = term_weights(toxic, size - toxic, int(labels.sum()), int(len(labels) - labels.sum()))
+        self.unseen = float(weights[size == size.min()].mean())  # a new word weighs as much as the rarest known ones
+        self.vocabulary, self.prior = Vocabulary(hashes), prior(labels)
+        self.index = ExampleIndex(example, term, count, labels, ids, weights)
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         """Similarity-weighted share of toxic neighbours; the prior votes as one distant example."""
         total = sum(s for s, _ in near)
         return (0.25 * self.prior + sum(s * self.index.labels[i] for s, i in near)) / (0.25 + total) if near else self.prior
 
-    def calibrate(self, votes: list[tuple[float, float]]) -> None:
-        """Monotone regression of the labels on the leave-one-out votes, in groups of like votes."""
+    def terms(self, text: str | None) -> tuple[dict[int, int], float]:
+        """Counts of the known words, and the squared length of the others."""
+        known, unseen = {}, 0.0
+        for word, n in Counter(WORDS((text or "").lower())).items():
+            term = self.vocabulary[word]
+            if term < 0:
+                unseen += ((1 + math.log(n)) * self.unseen) ** 2
+            else:
+                known[term] = n
+        return known, unseen
+
+
+def prior(labels: np.ndarray) -> float:
+    return float((labels.sum() + 0.5) / (len(labels) + 2))
+
+
+class ToxicityModel:
+    """Scores texts in tasks; holds the calibration and a handle to the examples, if there are any."""
+
+    def __init__(self, examples: Broadcast | None, share: float, votes: Iterable[tuple[float, int, int]] = ()):
+        """``votes`` lists each leave-one-out vote with how many examples got it and how many of them are toxic.
+
+        The calibration is a monotone regression of the labels on the votes, in groups of like votes.
+        """
+        self.examples, self.prior = examples, share
         pools: list[list[float]] = []
-        for vote, label in sorted(votes):
-            pools.append([vote, label, 1.0])
+        for vote, many, toxic in sorted(votes):
+            pools.append([vote * many, toxic, many])
             while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
                 v, y, n = pools.pop()
                 pools[-1] = [pools[-1][0] + v, pools[-1][1] + y, pools[-1][2] + n]
-        self.knots = np.array([[v / n, (y + 0.5) / (n + 1)] for v, y, n in pools])
+        self.knots = np.array([[v / n, (y + 0.5) / (n + 1)] for v, y, n in pools] or [[0.0, 0.0], [1.0, 1.0]])
 
     def score(self, texts: Sequence[str | None]) -> list[tuple[float, list[tuple]]]:
         """For each text a score from 0 to 1, and the nearest examples as ``(id, similarity, label)``."""
-        out = []
+        if self.examples is None:
+            return [(self.prior, [])] * len(texts)
+        held, out = self.examples.value, []
         for at in range(0, len(texts), BATCH):
-            known, unseen = zip(*map(self.terms, texts[at : at + BATCH]), strict=True)
-            for near in self.index.nearest(known, unseen=unseen) if self.index else [[]] * len(known):
-                score = float(np.interp(self.vote(near), *self.knots.T)) if near else float(self.prior)
-                out.append((score, [(self.index.ids[i], s, int(self.index.labels[i])) for s, i in near[:3]]))
+            known, unseen = zip(*map(held.terms, texts[at : at + BATCH]), strict=True)
+            for near in held.index.nearest(known, unseen=unseen):
+                score = float(np.interp(held.vote(near), *self.knots.T)) if near else self.prior
+                out.append((score, [(held.index.ids[i], s, int(held.index.labels[i])) for s, i in near[:3]]))
         return out
 
-    def terms(self, text: str | None) -> tuple[dict[int, int], float]:
-        """Counts of the known words, and the squared length of the others."""
-        known, unseen = {}, 0.0
-        for word, n in Counter(WORDS((text or "").lower())).items():
-            term = self.vocabulary.get(word)
-            if term is None:
-                unseen += ((1 + math.log(n)) * self.unseen) ** 2
-            else:
-                known[term] = n
-        return known, unseen
-
 
 def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ToxicityModel:
     """Fit on at most ``examples`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id, toxic``; rows with a null label or without a text are
-    left out. The word counts of the examples reach the driver, all words included.
+    left out. Examples with the same most frequent words lie next to each other in the
+    index, which mostly means those of one language.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     rows = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
     sample = docs.select("doc_id", "text").join(F.broadcast(rows), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [Counter(WORDS((t or "").lower())) for t in b.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array([list(c) for c in found], pa.list_(pa.string())), pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], ["doc_id", "toxic", "word", "n"])
+            found = [sorted((-n, word_hash(w)) for w, n in Counter(WORDS((t or "").lower())).items()) for t in b.column(2).to_pylist()]
+            lists = [pa.array([[w for _, w in f[:2]] for f in found], pa.list_(pa.int64())), pa.array([[w for _, w in f] for f in found], pa.list_(pa.int64())), pa.array([[-n for n, _ in f] for f in found], pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), *lists], ["doc_id", "toxic", "lead", "word", "n"])
+
+    keep = Scratch(spark, "toxicity").keep
+    counted = keep(sample.mapInArrow(words, f"doc_id {kind}, toxic int, lead array<long>, word array<long>, n array<int>"))
+    known = counted.select("doc_id", "toxic").orderBy("lead", "doc_id").toArrow()
+    ids, marks = known["doc_id"].to_pylist(), known["toxic"].to_numpy().astype(float)
+    places = spark.createDataFrame(list(zip(ids, range(len(ids)), strict=True)), f"doc_id {kind}, example int")
+    placed = counted.join(F.broadcast(places), "doc_id")
+
+    def postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[c.to_numpy() for c in b.columns] for b in batches if b.num_rows]
+        if parts:
+            word, example, n = map(np.concatenate, zip(*parts, strict=True))
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            arrays = word[first], np.diff(np.append(first, len(word))).astype(np.int32), example, n
+            yield pa.RecordBatch.from_arrays([pa.array([int(word[0])]), *(pa.array([x.tobytes()], pa.binary()) for x in arrays)], ["first", "word", "size", "example", "n"])
+
+    pairs = placed.select("example", F.explode(F.arrays_zip("word", "n")).alias("w")).select("w.word", "example", "w.n")
+    ordered = pairs.repartitionByRange("word").sortWithinPartitions("word", "example")
+    parts = sorted(ordered.mapInArrow(postings, "first long, word binary, size binary, example binary, n binary").collect())
+    if not parts:
+        return ToxicityModel(None, prior(marks))
+    arrays = [np.concatenate([np.frombuffer(p[k], t) for p in parts]) for k, t in ((1, np.int64), (2, np.int32), (3, np.int32), (4, np.int32))]
+    held = spark.sparkContext.broadcast(LabelledExamples(*arrays, marks, ids))
+
+    def votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = held.value
+        for b in batches:
+            for at in range(0, b.num_rows, BATCH):
+                example, toxic, word, n = (c.to_pylist() for c in b.slice(at, BATCH).columns)
+                texts = [dict(zip(np.searchsorted(m.vocabulary.hashes, w).tolist(), k, strict=True)) for w, k in zip(word, n, strict=True)]
+                found = [m.vote(near) for near in m.index.nearest(texts, skip=example)]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), pa.array(toxic, pa.int32())], ["vote", "toxic"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = sample.mapInArrow(words, f"doc_id {kind}, toxic int, word array<string>, n array<int>").toArrow().sort_by("doc_id")
-    word, n = found["word"].combine_chunks(), found["n"].combine_chunks()
-    sizes = word.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    return ToxicityModel(found["doc_id"].to_pylist(), found["toxic"].to_numpy().astype(float), sizes, word.flatten().dictionary_encode(), n.flatten().to_numpy())
+    cast = placed.filter("size(word) > 0").select("example", "toxic", "word", "n").repartition("example").mapInArrow(votes, "vote double, toxic int")
+    sums = cast.groupBy("vote").agg(F.count("*").alias("many"), F.sum("toxic").alias("toxic")).collect()
+    return ToxicityModel(held, prior(marks), map(tuple, sums))
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, score, evidence`` for every row, from its text alone.
 
     Null and empty texts, and texts that share no word with an example, get the toxic
-    share of the examples. The model is bounded by its fit, so each task may
-    hold it. Repeated rows stay; other columns are ignored.
+    share of the examples, a quarter without any example. The examples are bounded by
+    the fit, so each task may hold them. Repeated rows stay; other columns are ignored.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    held = spark.sparkContext.broadcast(model)
+    ship_package(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     near = f"array<struct<doc_id: {kind}, similarity: double, label: int>>"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = held.value
         for b in batches:
-            out = m.score(b.column(1).to_pylist())
+            out = model.score(b.column(1).to_pylist())
             ids = b.schema.field(0).type
             evidence = pa.array([[dict(zip(("doc_id", "similarity", "label"), x, strict=True)) for x in e] for _, e in out], pa.list_(pa.struct([("doc_id", ids), ("similarity", pa.float64()), ("label", pa.int32())])))
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array([s for s, _ in out], pa.float64()), evidence], ["id", "score", "evidence"])
@@ -222,11 +295,10 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
 def without_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that score ``least`` or more; columns stay as they are."""
     ship_package(docs.sparkSession)
-    held = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def scored(text: pd.Series) -> pd.Series:
-        return pd.Series([s for s, _ in held.value.score(text.tolist())], dtype=float)
+        return pd.Series([s for s, _ in model.score(text.tolist())], dtype=float)
 
     return docs.filter(scored(F.col(text_col)) < least)
 

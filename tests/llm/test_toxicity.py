@@ -22,13 +22,25 @@ def test_search_equals_brute_force():
     vectors = [{int(t): int(rng.integers(1, 4)) for t in rng.choice(30, rng.integers(1, 5), replace=False)} for _ in range(700)]
     flat = np.array([(i, t, n) for i, v in enumerate(vectors) for t, n in v.items()]).T
     index = tx.ExampleIndex(*flat, np.zeros(700), list(range(700)), idf, near=10)
-    assert 0 < len(index.common) < 30
+    assert 0 < len(index.most) < 30
     for q, found in zip(vectors[:60], index.nearest(vectors[:60]), strict=True):
         got = [round(s, 9) for s, _ in found]
         want = sorted((round(unit_cosine(q, v, idf), 9) for v in vectors), reverse=True)[:10]
         assert got == [w for w in want if w > 0]
 
 
+def test_blocks_that_cannot_hold_a_near_example_are_passed_over():
+    rng = np.random.default_rng(6)
+    own = [{int(t): 1 for t in rng.choice(8, 6, replace=False) + 8 * (i // 512)} for i in range(4096)]
+    flat = np.array([(i, t, n) for i, v in enumerate(own) for t, n in v.items()]).T
+    idf = rng.uniform(0.5, 3, 64)
+    index = tx.ExampleIndex(*flat, np.zeros(4096), list(range(4096)), idf, near=10)
+    index.blocks[8:] = np.nan  # reading one of them would spoil the scores
+    for i, found in zip(range(0, 512, 8), index.nearest(own[:512:8], skip=list(range(0, 512, 8))), strict=True):
+        want = sorted((round(unit_cosine(own[i], v, idf), 9) for j, v in enumerate(own[:512]) if j != i), reverse=True)[:10]
+        assert [round(s, 9) for s, _ in found] == want
+
+
 def test_scores_held_out_documents(spark):
     rng = np.random.default_rng(1)
     plain, bad = [f"w{i}" for i in range(300)], ["nasty", "vile", "rotten"]
@@ -41,7 +53,7 @@ def test_scores_held_out_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic string, score double")
     marked = spark.createDataFrame(labels, "doc_id long, toxic int").filter(~tx.held_out())
     model = tx.fit(docs, marked)
-    assert set(model.vocabulary) == {*plain, *bad}
+    assert model.examples.value.vocabulary.hashes.tolist() == sorted(map(tx.word_hash, [*plain, *bad]))
     got = [(r.doc_id, r.score) for r in tx.score(docs, model).collect()]
     assert len(got) == len(rows)
     assert all((s >= 0.5) == (i % 4 == 0) for i, s in got if i < 1000)
