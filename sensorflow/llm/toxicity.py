@@ -87,8 +87,11 @@ class ExampleIndex:
         w = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
         return terms, w / np.sqrt(w @ w + unseen) if len(w) else w
 
-    def scores(self, units: list[tuple[np.ndarray, np.ndarray]], near: int) -> np.ndarray:
-        """Similarity of each text to each example: exact for the ``near`` best, never too high for the others."""
+    def scores(self, units: list[tuple[np.ndarray, np.ndarray]], near: int) -> tuple[np.ndarray, np.ndarray]:
+        """Similarity of each text to each example, and the least that one of its ``near`` best can have.
+
+        Exact from that value on, never too high below it.
+        """
         q = np.zeros((len(units), self.blocks.shape[1]))
         out = np.zeros((len(units), len(self.blocks), BLOCK))
         for k, (terms, weights) in enumerate(units):
@@ -111,8 +114,9 @@ class ExampleIndex:
         complete(wanted)
         found = np.take_along_axis(out, first[:, :, None], 1).reshape(len(units), -1)
         least = np.partition(found, -near)[:, -near] if found.shape[1] > near else np.zeros(len(units))
-        complete(~wanted & (bound >= least[:, None] - 1e-9))
-        return out.reshape(len(units), -1)
+        least = least - 1e-9
+        complete(~wanted & (bound >= least[:, None]))
+        return out.reshape(len(units), -1), least
 
     def nearest(self, texts: Sequence[dict[int, int]], skip: Sequence[int] | None = None, unseen: Sequence[float] | None = None) -> list[list[tuple[float, int]]]:
         """``(similarity, example)`` of the examples nearest to each text, best first, ties by position.
@@ -121,10 +125,9 @@ class ExampleIndex:
         """
         units = [self.unit(c, u) for c, u in zip(texts, unseen or [0.0] * len(texts), strict=True)]
         out = []
-        for k, score in enumerate(self.scores(units, self.near + (skip is not None))):
+        for k, (score, least) in enumerate(zip(*self.scores(units, self.near + (skip is not None)), strict=True)):
             if skip is not None:
                 score[skip[k]] = 0
-            least = np.partition(score, -self.near)[-self.near] if len(score) > self.near else 0
             best = np.flatnonzero((score >= least) & (score > 0))
             best = best[np.lexsort((best, -score[best]))][: self.near]
             out.append(list(zip(score[best].tolist(), best.tolist(), strict=True)))
