@@ -9,36 +9,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sensorflow.operators.ordered import carries, segment, segment_window, with_carries
+from sensorflow.operators.ordered import numbered
 
 PLACE_BITS = 40  # a trillion rows for each of eight million shards
 NUMBERS = "stream string, shard string, number long, used long"
-SHARD = "_shard"
 
 
-def with_ids(rows: DataFrame, given: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def with_ids(rows: DataFrame, given: DataFrame | None = None, first: int = 0) -> tuple[DataFrame, DataFrame]:
     """``rows`` with ``id`` in front, and the numbers given afterwards.
 
     ``rows`` has one row per record, ``given`` the numbers before. Places follow the
-    sequence numbers; a busy shard is counted by many tasks.
+    sequence numbers; a busy shard is counted by many tasks. Shards are numbered from
+    ``first``, so that jobs which share a table can keep apart.
     """
     spark = rows.sparkSession
-    seg = segment(rows.withColumn(SHARD, F.struct("stream", "shard")), SHARD, ("seq",))
-    before = carries(
-        seg, SHARD, [F.count("*").alias("n")],
-        fold=lambda n, r: (n or 0) + r["n"], to_row=lambda n: (n,),
-        carry_schema=T.StructType([T.StructField("_before", T.LongType())]),
-    )
+    placed = numbered(rows, ("stream", "shard"), ("seq",), "_place")
     known = {(r.stream, r.shard): (r.number, r.used) for r in given.collect()} if given is not None else {}
-    sizes = {(r.stream, r.shard): r["count"] for r in seg.groupBy("stream", "shard").count().collect()}
+    sizes = {(r.stream, r.shard): r["count"] for r in placed.groupBy("stream", "shard").count().collect()}
     for key in sorted(sizes.keys() - known.keys()):
-        known[key] = (len(known), 0)
+        known[key] = (first + len(known), 0)
     base = [(*key, (number << PLACE_BITS) + used) for key, (number, used) in known.items()]
     bases = spark.createDataFrame(base, "stream string, shard string, _base long")
-    placed = with_carries(seg.withColumn("_row", F.row_number().over(segment_window(SHARD, ("seq",)))), SHARD, before)
-    numbered = placed.join(F.broadcast(bases), ["stream", "shard"])  # one row per shard
-    place = F.col("_base") + F.coalesce("_before", F.lit(0)) + F.col("_row")
+    based = placed.join(F.broadcast(bases), ["stream", "shard"])  # one row per shard
     after = [(*key, number, used + sizes.get(key, 0)) for key, (number, used) in known.items()]
-    return numbered.select(place.cast("long").alias("id"), *rows.columns), spark.createDataFrame(after, NUMBERS)
+    return based.select((F.col("_base") + F.col("_place")).alias("id"), *rows.columns), spark.createDataFrame(after, NUMBERS)

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from sensorflow.session import checkpoint_root
 
 SEG = "_seg"
+GROUP = "_group"
 
 
 def segment(
@@ -104,3 +105,20 @@ def carries(
 def with_carries(seg: DataFrame, key: str, carry_df: DataFrame) -> DataFrame:
     """Attach carries to rows; the carry table has O(partitions) rows, so it is broadcast."""
     return seg.join(F.broadcast(carry_df), [key, SEG], "left")
+
+
+def numbered(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """``df`` with the place of each row among those with the same ``keys``, from 1.
+
+    A busy key is counted by many tasks. Rows equal in ``order`` take any of their places.
+    The result is read from a checkpoint, so it stays the same when it is read again.
+    """
+    seg = segment(df.withColumn(GROUP, F.struct(*keys)), GROUP, order)
+    row = seg.withColumn("_row", F.row_number().over(segment_window(GROUP, order)))
+    before = carries(
+        seg, GROUP, [F.count("*").alias("n")],
+        fold=lambda n, r: (n or 0) + r["n"], to_row=lambda n: (n,),
+        carry_schema=T.StructType([T.StructField("_before", T.LongType())]),
+    )
+    place = F.coalesce("_before", F.lit(0)) + F.col("_row")
+    return with_carries(row, GROUP, before).select(*df.columns, place.cast("long").alias(name))

@@ -407,3 +407,14 @@ REFERENCE_SQL = {
     "window_sliding": WINDOW_SLIDING_SQL,
     "window_session": WINDOW_SESSION_SQL,
 }
+
+# The ids of the log rows are left out: their values are open.
+SHARD_SPLIT_RESUME_SQL = _with("""
+, resumed AS (
+  SELECT d.* FROM decoded d LEFT JOIN shard_leases l USING (stream, shard)
+  WHERE l.last_seq IS NULL OR d.seq > l.last_seq
+)
+SELECT stream, shard, seq, partition_key, device_id, "timestamp", sensor_type, value, unit,
+       row_number() OVER (PARTITION BY stream, partition_key ORDER BY seq, shard) AS device_order
+FROM resumed WHERE reason IS NULL AND value > 0 AND NOT isnan(value)
+""").replace("FROM sensor_feed", "FROM resharded_feed")

@@ -18,7 +18,7 @@ from sensorflow.operators.windows import minute_summary
 from sensorflow.session import new_run_dir
 from sensorflow.sinks import tables as tb
 from sensorflow.sources.tables import read_table, read_table_stream
-from sensorflow.streaming import arrival, closing, drill, jobs, keyed, pairs, upserts
+from sensorflow.streaming import arrival, closing, drill, jobs, keyed, pairs, resharding, upserts
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +138,14 @@ def resume_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_log(spark, root)
 
 
+def shard_split_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows appended by a run resumed after its shards were split, in each device's order."""
+    root = new_run_dir(spark, "shard_split_resume")
+    feed = read_table_stream(spark, data_dir, "resharded_feed", max_files_per_trigger=1000)
+    resharding.resume_after_splits(spark, feed, read_table(spark, data_dir, "shard_leases"), root)
+    return resharding.read_keyed_log(spark, root)
+
+
 def sensor_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job; returns the latest-value summary once every window has closed."""
     root = new_run_dir(spark, "sensor_fanout_job")

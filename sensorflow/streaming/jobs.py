@@ -41,11 +41,14 @@ ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 # --- the two queries ------------------------------------------------------------
 
 
-def log_rows(batch: DataFrame) -> DataFrame:
-    """Log-table rows, still without ids, of the positive readings in a batch of decoded records."""
+def log_rows(batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Log-table rows, still without ids, of the positive readings in a batch of decoded records.
+
+    ``keep`` names further columns of the records to store.
+    """
     ok = batch.filter(F.col("_reason").isNull() & positive(F.col("_value")))
     return ok.select(
-        "stream", "shard", "seq",
+        "stream", "shard", "seq", *keep,
         *[F.col(f"_{f}").alias(f) for f in ("device_id", "sensor_type", "timestamp", "value", "unit")],
     )
 
@@ -64,7 +67,7 @@ def ledger_dir(root: str, query: str) -> str:
 OnWritten = Callable[[str, int], None]
 
 
-def _log_writer(root: str, quarantine: bool, strict: bool, on_written: OnWritten | None = None):
+def _log_writer(root: str, quarantine: bool, strict: bool, on_written: OnWritten | None = None, keep: Sequence[str] = (), first_shard: int = 0):
     ledger = ledger_dir(root, "log")
     numbers = None
 
@@ -77,7 +80,7 @@ def _log_writer(root: str, quarantine: bool, strict: bool, on_written: OnWritten
                 bad = batch.filter(F.col("_reason").isNotNull()).select("stream", "shard", "seq", "_reason").first()
                 if bad is not None:
                     raise ValueError(f"undecodable record {bad.stream}/{bad.shard}/{bad.seq}: {bad._reason}")
-            rows, given = with_ids(log_rows(batch), numbers.before(batch_id))
+            rows, given = with_ids(log_rows(batch, keep), numbers.before(batch_id), first_shard)
             tb.write_batch(rows, tb.table_dir(root, tb.LOG), batch_id)
             numbers.write(given, batch_id)
             if quarantine:
@@ -131,11 +134,17 @@ def start_log_query(
     available_now: bool = True,
     trigger_interval: str = "200 milliseconds",
     on_written: OnWritten | None = None,
+    keep: Sequence[str] = (),
+    first_shard: int = 0,
 ):
-    """Start the log query; ``strict`` stops it on the first undecodable record."""
+    """Start the log query; ``strict`` stops it on the first undecodable record.
+
+    ``keep`` names columns of the records to store besides those of the log, and
+    ``first_shard`` is the number from which the ids of the rows count shards.
+    """
     writer = (
         decode_all(feed.select(*ENVELOPE_COLUMNS))
-        .writeStream.foreachBatch(_log_writer(root, quarantine, strict, on_written))
+        .writeStream.foreachBatch(_log_writer(root, quarantine, strict, on_written, keep, first_shard))
         .option("checkpointLocation", checkpoint_dir(root, "log"))
         .queryName(f"reading_log_{uuid.uuid4().hex[:8]}")
     )

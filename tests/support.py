@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = (
     "sensor_feed", "feed_offsets", "topic_records", "devices", "sites",
-    "registry_changes", "measurements", "latest_by_type",
+    "registry_changes", "measurements", "latest_by_type", "resharded_feed", "shard_leases",
 )
 
 
