@@ -30,20 +30,12 @@ def publish_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_keyed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish readings to directory-backed streams and read back what was delivered."""
-    from sensorflow.sinks.streams import DirectoryStreamClient, publish, read_published
+    """Readings written to their streams, keyed by device, and read back."""
+    from sensorflow.sinks.streams import land_records, read_landed
 
     root = new_run_dir(spark, "sink_keyed_stream")
-    published = publishing.publish_measurements(*_meas(spark, data_dir))
-    status = publish(published, lambda: DirectoryStreamClient(root))
-    # Aggregating the statuses runs every send task, then reports any failure.
-    summary = status.agg(
-        F.count(F.when(~F.col("ok"), 1)).alias("failed"),
-        F.first(F.when(~F.col("ok"), F.col("error")), ignorenulls=True).alias("error"),
-    ).first()
-    if summary.failed:
-        raise RuntimeError(f"{summary.failed} records failed to send, e.g. {summary.error}")
-    return read_published(spark, root)
+    land_records(publishing.publish_measurements(*_meas(spark, data_dir)), root)
+    return read_landed(spark, root)
 
 
 def sink_kafka(spark: SparkSession, data_dir: str) -> DataFrame:

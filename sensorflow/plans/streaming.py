@@ -196,14 +196,13 @@ def upsert_latest_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log rows appended in batches with retries; replaying a batch adds nothing."""
-    from sensorflow.sinks.jdbc import append_in_batches
-
+    """Log rows appended as one recorded batch; writing it again, as a retry does, adds nothing."""
     root = new_run_dir(spark, "sink_jdbc_append")
     rows = readings.project_log_rows(readings.positive_readings(read_table(spark, data_dir, "sensor_feed")))
     path = tb.table_dir(root, tb.LOG)
     tb.create_if_absent(spark, path, tb.LOG_SCHEMA)
-    append_in_batches(rows, path, replay_first=True)
+    for _ in range(2):
+        tb.write_batch(rows, path, 0)
     return tb.read_rows(spark, path, tb.LOG_SCHEMA)
 
 
@@ -225,6 +224,15 @@ def sink_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_archive(spark, root)
 
 
+def source_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records of the bus topics as envelope rows, with offsets committed per partition."""
+    from sensorflow.streaming.bus_ingest import read_records, run_record_ingest
+
+    root = new_run_dir(spark, "source_kafka")
+    run_record_ingest(spark, read_table_stream(spark, data_dir, "topic_records"), root)
+    return read_records(spark, root)
+
+
 def topic_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive readings from both bus topics appended to a log keyed by offset."""
     from sensorflow.streaming.bus_ingest import read_topic_log, run_topic_ingest

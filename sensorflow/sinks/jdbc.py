@@ -7,8 +7,8 @@ a replayed micro-batch write nothing twice, rows first go to a staging table
 named after the batch, and one statement then moves them, skipping keys that
 are already present (or, for latest-value tables, keeping the newer window).
 
-``append_in_batches`` gives the same guarantees on the Parquet table store of
-:mod:`sensorflow.sinks.tables`, which needs no database server.
+``write_batch`` of :mod:`sensorflow.sinks.tables` gives the same guarantees on Parquet
+tables, which need no database server.
 """
 
 from __future__ import annotations
@@ -16,31 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.sinks import tables as tb
-
 BATCH_ROWS = 1000
-RETRIES = 5
-
-
-def append_in_batches(rows: DataFrame, path: str, batches: int | None = None, replay_first: bool = False) -> int:
-    """Append rows to a log table in numbered batches, each written idempotently.
-
-    Rows are split by a hash of the record key, so the batch of a row does not
-    depend on partitioning; ``replay_first`` writes the first batch twice, as a
-    retry after a lost acknowledgement would. Returns the number of batches.
-    """
-    n = batches or max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    keyed = rows.withColumn("_b", F.pmod(F.xxhash64("stream", "shard", "seq"), F.lit(n)))
-    keyed = keyed.persist()
-    try:
-        for b in range(n):
-            part = keyed.filter(F.col("_b") == b).drop("_b")
-            tb.write_batch(part, path, b, attempts=RETRIES)
-            if replay_first and b == 0:
-                tb.write_batch(part, path, b, attempts=RETRIES)
-    finally:
-        keyed.unpersist()
-    return n
 
 
 def _execute(spark: SparkSession, url: str, properties: dict[str, str], sql: str) -> None:

@@ -1,29 +1,26 @@
-"""Keyed stream publishing: records sent in batches from the executors.
-
-Records are hash-partitioned by ``(stream, shard)``, where the shard is chosen
-from the partition key, and sorted by event time within each partition, so a
-device's records reach one shard in order. Each task sends its records through a
-client in batches (at most 500 records per request, the usual limit of stream
-services) and yields one status row per record, so a failed send is reported as
-a row instead of being lost.
-
-``DirectoryStreamClient`` stands in for a stream service: it appends each batch
-as a Parquet file under ``<root>/stream=<s>/shard=<id>/``, the layout the
-sharded stream source reads.
+"""Keyed streams: records by device, each with its position in a shard.
+
+The shard of a record follows from its partition key, and positions follow event time,
+so a device's records lie in one shard in order. :func:`land_records` lets Spark write
+the shards as folders, in the layout that the sharded stream source reads.
+:func:`publish` sends them to a stream service instead: each task sends its records
+through a client in batches (at most 500 records per request, the usual limit of stream
+services) and yields one status row per record, so a failed send is reported as a row
+instead of being lost.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorflow.session import local_path, ship_package
+from sensorflow.operators.ordered import numbered
+from sensorflow.schemas import ENVELOPE
+from sensorflow.session import ship_package
 
 MAX_BATCH_RECORDS = 500
 
@@ -37,49 +34,41 @@ SEND_STATUS = T.StructType([
 ])
 
 
-class DirectoryStreamClient:
-    """Appends record batches as Parquet files, one folder per stream and shard."""
-
-    def __init__(self, root: str):
-        self.root = local_path(root)
-
-    def put_records(self, stream: str, shard: str, records: pd.DataFrame) -> list[str | None]:
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-
-        folder = os.path.join(self.root, f"stream={stream}", f"shard={shard}")
-        os.makedirs(folder, exist_ok=True)
-        out = records[["seq", "partition_key", "payload", "arrival_ts"]].reset_index(drop=True)
-        ts = pd.to_datetime(out["arrival_ts"])
-        out["arrival_ts"] = ts.dt.tz_localize("UTC") if ts.dt.tz is None else ts.dt.tz_convert("UTC")
-        table = pa.Table.from_pandas(out, preserve_index=False)
-        tmp = os.path.join(folder, f".{uuid.uuid4().hex}.tmp")
-        pq.write_table(table, tmp, coerce_timestamps="us", allow_truncated_timestamps=True)
-        os.replace(tmp, os.path.join(folder, f"part-{records['seq'].iloc[0]}.parquet"))
-        return [None] * len(records)
-
-
 def shard_of(partition_key: F.Column, shards: int) -> F.Column:
     """Shard id chosen by a hash of the partition key: ``shardId-`` and 12 digits."""
     n = F.pmod(F.xxhash64(partition_key), F.lit(shards))
     return F.concat(F.lit("shardId-"), F.lpad(n.cast("string"), 12, "0"))
 
 
-def sequence_number(event_ts: F.Column, partition_key: F.Column, payload: F.Column) -> F.Column:
-    """Position of a record in its shard: event time first, then a content hash.
+def in_shards(records: DataFrame, shards: int | None = None) -> DataFrame:
+    """Envelope rows of ``(stream, partition_key, payload, event_ts)`` rows.
 
-    Fixed-width digits, so text order follows event time; the same record always
-    gets the same number, so a resend can be recognised.
+    ``seq`` counts the records of a shard in 20 digits, so no two share a position and
+    text order is event-time order. There are as many ``shards`` per stream as shuffle
+    partitions unless stated.
     """
-    micros = F.lpad(F.unix_micros(event_ts).cast("string"), 20, "0")
-    tie = F.lpad(F.abs(F.xxhash64(partition_key, payload)).cast("string"), 20, "0")
-    return F.concat(micros, tie)
+    n = shards or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = records.select(
+        "stream",
+        shard_of(F.col("partition_key"), n).alias("shard"),
+        "partition_key",
+        F.col("payload").cast("binary").alias("payload"),
+        F.col("event_ts").alias("arrival_ts"),
+    )
+    placed = numbered(keyed, ("stream", "shard"), ("arrival_ts",), "place")
+    seq = F.lpad(F.col("place").cast("string"), 20, "0")
+    return placed.select("stream", "shard", seq.alias("seq"), "partition_key", "payload", "arrival_ts")
+
+
+def land_records(records: DataFrame, root: str, shards: int | None = None) -> None:
+    """Write the records as one folder of files per stream and shard; a failed write fails the job."""
+    in_shards(records, shards).write.partitionBy("stream", "shard").parquet(root)
 
 
 def publish(
     records: DataFrame,
     client_factory: Callable[[], object],
-    shards: int = 4,
+    shards: int | None = None,
 ) -> DataFrame:
     """Send ``(stream, partition_key, payload, event_ts)`` rows; return send statuses.
 
@@ -87,15 +76,7 @@ def publish(
     each shard's records in event-time order.
     """
     ship_package(records.sparkSession)
-    keyed = records.select(
-        "stream",
-        shard_of(F.col("partition_key"), shards).alias("shard"),
-        sequence_number(F.col("event_ts"), F.col("partition_key"), F.col("payload")).alias("seq"),
-        "partition_key",
-        F.col("payload").cast("binary").alias("payload"),
-        F.col("event_ts").alias("arrival_ts"),
-    )
-    ordered = keyed.repartition("stream", "shard").sortWithinPartitions("stream", "shard", "seq")
+    ordered = in_shards(records, shards).repartition("stream", "shard").sortWithinPartitions("stream", "shard", "seq")
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
@@ -119,6 +100,6 @@ def publish(
     return ordered.mapInPandas(send, SEND_STATUS)
 
 
-def read_published(spark, root: str) -> DataFrame:
-    """What a reader of the directory-backed streams gets back."""
-    return spark.read.parquet(root).select("stream", "shard", "seq", "partition_key", "payload")
+def read_landed(spark: SparkSession, root: str) -> DataFrame:
+    """What a reader of the landed streams gets back."""
+    return spark.read.schema(ENVELOPE).parquet(root).select("stream", "shard", "seq", "partition_key", "payload")

@@ -1,4 +1,4 @@
-"""Ingest of sensor readings from message-bus topics into an offset-keyed log."""
+"""Ingest from message-bus topics: readings into an offset-keyed log, records as envelope rows."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorflow.operators.readings import decode_all, positive
-from sensorflow.schemas import READING_FIELDS
+from sensorflow.schemas import ENVELOPE, READING_FIELDS, RECORD_KEY
 from sensorflow.sinks import tables as tb
+from sensorflow.sources.bus import to_envelope
 from sensorflow.streaming.jobs import checkpoint_dir, ledger_dir
 
+BUS_RECORDS = "bus_records"
 TOPIC_LOG = "topic_log"
 TOPIC_QUARANTINE = "topic_quarantine"
 TOPIC_LOG_SCHEMA = T.StructType([
@@ -80,3 +82,42 @@ def run_topic_ingest(spark: SparkSession, records: DataFrame, root: str) -> None
 
 def read_topic_log(spark: SparkSession, root: str) -> DataFrame:
     return tb.read_rows(spark, tb.table_dir(root, TOPIC_LOG), TOPIC_LOG_SCHEMA)
+
+
+def run_record_ingest(spark: SparkSession, records: DataFrame, root: str) -> None:
+    """Store all available bus records as envelope rows, then the offset reached in each partition.
+
+    An offset is committed after the rows before it are stored, and a record that comes
+    again in a later batch is not stored again.
+    """
+    ledger = ledger_dir(root, "bus_records")
+    tb.create_if_absent(spark, tb.table_dir(root, BUS_RECORDS), ENVELOPE)
+    tb.ensure_tables(spark, root, (tb.OFFSETS,))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = tb.unseen(to_envelope(batch), ledger, RECORD_KEY, batch_id).persist()
+        try:
+            tb.write_batch(rows, tb.table_dir(root, BUS_RECORDS), batch_id)
+            reached = rows.groupBy("stream", "shard").agg(F.max("seq").alias("last_seq"))
+            tb.write_batch(reached, tb.table_dir(root, tb.OFFSETS), batch_id)
+            tb.record_seen(rows, ledger, RECORD_KEY, batch_id)
+        finally:
+            rows.unpersist()
+
+    (
+        records.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint_dir(root, "bus_records"))
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+
+def read_records(spark: SparkSession, root: str) -> DataFrame:
+    return tb.read_rows(spark, tb.table_dir(root, BUS_RECORDS), ENVELOPE)
+
+
+def committed_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """The last offset stored per topic and partition, as text of the envelope."""
+    reached = tb.read_rows(spark, tb.table_dir(root, tb.OFFSETS), tb.OFFSETS_SCHEMA)
+    return reached.groupBy("stream", "shard").agg(F.max("last_seq").alias("last_seq"))

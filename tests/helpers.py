@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import uuid
+
+import pandas as pd
 
 from sensorflow.schemas import ENVELOPE
+from sensorflow.session import local_path
 
 T0 = dt.datetime(2024, 1, 1, 0, 0, 0)
 
@@ -35,3 +40,25 @@ def reading_rows(spark, rows):
         body = payload(device_id=device, timestamp=ts.isoformat() + "+00:00", sensor_type=kind, value=value, unit="u")
         env.append((stream, "shardId-000000000000", f"{i:056d}", device, body, ts))
     return envelope(spark, env)
+
+
+class DirectoryStreamClient:
+    """Stands in for a stream service: appends record batches as files, one folder per stream and shard."""
+
+    def __init__(self, root: str):
+        self.root = local_path(root)
+
+    def put_records(self, stream: str, shard: str, records: pd.DataFrame) -> list[str | None]:
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        folder = os.path.join(self.root, f"stream={stream}", f"shard={shard}")
+        os.makedirs(folder, exist_ok=True)
+        out = records[["seq", "partition_key", "payload", "arrival_ts"]].reset_index(drop=True)
+        ts = pd.to_datetime(out["arrival_ts"])
+        out["arrival_ts"] = ts.dt.tz_localize("UTC") if ts.dt.tz is None else ts.dt.tz_convert("UTC")
+        table = pa.Table.from_pandas(out, preserve_index=False)
+        tmp = os.path.join(folder, f".{uuid.uuid4().hex}.tmp")
+        pq.write_table(table, tmp, coerce_timestamps="us", allow_truncated_timestamps=True)
+        os.replace(tmp, os.path.join(folder, f"part-{records['seq'].iloc[0]}.parquet"))
+        return [None] * len(records)

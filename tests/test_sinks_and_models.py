@@ -4,12 +4,15 @@ import datetime as dt
 import json
 import random
 
+import helpers
+import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from sensorflow.operators.models import anomaly_scores, cluster_devices
 from sensorflow.session import new_run_dir
 from sensorflow.sinks.outbound import bulk_actions, delivery_batches
-from sensorflow.sinks.streams import DirectoryStreamClient, publish, read_published
+from sensorflow.sinks.streams import land_records, publish, read_landed
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -38,15 +41,22 @@ def test_bulk_actions_have_stable_ids_and_readable_docs(spark):
     assert doc["value"] == 21.5 and doc["unit"] is None and doc["arrival_ts"].startswith("2024-01-01T00:00:00.000000")
 
 
-def test_keyed_publish_keeps_each_device_in_one_shard_in_order(spark):
+@pytest.mark.parametrize("through_client", [True, False])
+def test_keyed_publish_keeps_each_device_in_one_shard_in_order(spark, through_client):
     rnd = random.Random(4)
     rows = [("temp_stream", f"dev{rnd.randint(0, 9)}", T0 + dt.timedelta(seconds=rnd.randint(0, 10_000)), f"p{i}") for i in range(1200)]
+    rows += rows[:40]  # records sent twice have two positions
     df = spark.createDataFrame(rows, "stream string, partition_key string, event_ts timestamp, payload string")
     root = new_run_dir(spark, "publish_test")
-    status = publish(df, lambda: DirectoryStreamClient(root), shards=3)
-    assert status.filter(~F.col("ok")).count() == 0
-    back = read_published(spark, root).collect()
+    if through_client:
+        cloudpickle.register_pickle_by_value(helpers)  # workers cannot import the tests
+        status = publish(df, lambda: helpers.DirectoryStreamClient(root), shards=3)
+        assert status.filter(~F.col("ok")).count() == 0
+    else:
+        land_records(df, root, shards=3)
+    back = read_landed(spark, root).collect()
     assert sorted((r.stream, r.partition_key, bytes(r.payload).decode()) for r in back) == sorted((s, k, p) for s, k, _, p in rows)
+    assert len({(r.stream, r.shard, r.seq) for r in back}) == len(rows)
     shards = {}
     for r in back:
         shards.setdefault(r.partition_key, set()).add(r.shard)
