@@ -259,6 +259,12 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrival_profile(decoded(spark, data_dir))
 
 
+def device_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices' clocks against arrival time, over the plain and the resharded feed."""
+    both = feed(spark, data_dir).unionByName(read_table(spark, data_dir, "resharded_feed"))
+    return quality.clock_drift(readings.decode_readings(both))
+
+
 def wrong_stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.wrong_stream_readings(decoded(spark, data_dir))
 

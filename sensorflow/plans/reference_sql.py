@@ -365,6 +365,23 @@ FROM g GROUP BY device_id, sid
 """)
 
 
+DEVICE_CLOCK_DRIFT_SQL = _with(f"""
+, offsets AS (
+  SELECT device_id, arrival_ts::DATE AS day,
+         epoch_us(CASE WHEN regexp_full_match("timestamp", '{INSTANT}') THEN try_cast("timestamp" AS TIMESTAMPTZ) END)
+           - epoch_us(arrival_ts) AS off
+  FROM readings WHERE device_id IS NOT NULL
+),
+daily AS (
+  SELECT device_id, day, count(*) AS n, median(off) / 1e6 AS med FROM offsets WHERE off IS NOT NULL GROUP BY ALL
+)
+SELECT device_id, sum(n)::BIGINT AS readings, count(*) AS days, arg_min(med, day) AS first_offset_s,
+       arg_max(med, day) AS last_offset_s,
+       CASE WHEN count(*) > 1 THEN regr_slope(med, (day - DATE '2026-01-01')::DOUBLE) END AS drift_s_per_day
+FROM daily GROUP BY device_id
+""").replace("FROM sensor_feed", "FROM (FROM sensor_feed UNION ALL BY NAME FROM resharded_feed)")
+
+
 # Reference SQL by job name.
 REFERENCE_SQL = {
     "decode_readings": DECODE_READINGS_SQL,
@@ -378,6 +395,7 @@ REFERENCE_SQL = {
     "summary_stats": SUMMARY_STATS_SQL,
     "decode_error_profile": DECODE_ERROR_PROFILE_SQL,
     "redelivery_dedup": REDELIVERY_DEDUP_SQL,
+    "device_clock_drift": DEVICE_CLOCK_DRIFT_SQL,
     "wrong_stream_readings": WRONG_STREAM_READINGS_SQL,
     "registry_mismatch": REGISTRY_MISMATCH_SQL,
     "unknown_device_readings": UNKNOWN_DEVICE_READINGS_SQL,
