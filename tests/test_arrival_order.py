@@ -212,3 +212,15 @@ def test_a_live_stream_that_goes_idle_closes_its_last_window(spark, tmp_path):
     finally:
         query.stop()
     assert [(r.window_start, r.avg_value, r.event_count) for r in rows] == [(at(0), 2.0, 2)]
+
+
+def test_records_of_one_file_are_dealt_to_many_tasks(spark, feed, monkeypatch):
+    order, sizes = arrival.ArrivalOrder(spark, new_run_dir(spark, "dealt")), []
+    monkeypatch.setattr(order, "advance", lambda new, *_: sizes.extend(new.rdd.glom().map(len).collect()))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        order.write(readings.decode_all(feed.coalesce(1)), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert 0 < max(sizes) < sum(sizes) / 2
