@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators.analytics import finite
+from sensorflow.session import checkpoint_root
 
 MAD_SCALE = 1.4826  # makes the median absolute deviation estimate the standard deviation of normal data
 
@@ -67,7 +68,8 @@ def cluster_devices(readings: DataFrame, devices: DataFrame, k: int = 4, seed: i
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    prof = daily_profiles(readings)
+    checkpoint_root(readings.sparkSession)
+    prof = daily_profiles(readings).checkpoint()  # k-means reads it many times, the readings are read once
     assembled = VectorAssembler(inputCols=[str(h) for h in range(24)], outputCol="features").transform(prof)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
     clustered = model.transform(assembled)

@@ -101,7 +101,10 @@ def test_clusters_separate_day_and_night_profiles(spark):
                 rows.append(("s", "0", f"{d}-{h}-{day}", f"dev{d}", T0 + dt.timedelta(days=day, hours=h), v))
     df = spark.createDataFrame(rows, "stream string, shard string, seq string, device_id string, arrival_ts timestamp, value float")
     devices = spark.createDataFrame([(f"dev{d}", "temperature") for d in range(12)], "device_id string, sensor_type string")
-    got = {r.device_id: r.cluster for r in cluster_devices(df, devices, k=2).collect()}
+    seen = spark.sparkContext.accumulator(0)
+    counted = spark.createDataFrame(df.rdd.map(lambda r: (seen.add(1), r)[1]), df.schema)
+    got = {r.device_id: r.cluster for r in cluster_devices(counted, devices, k=2).collect()}
+    assert seen.value == len(rows)  # the readings are read once, however often k-means needs the profiles
     assert len({got[f"dev{d}"] for d in range(6)}) == 1
     assert len({got[f"dev{d}"] for d in range(6, 12)}) == 1
     assert got["dev0"] != got["dev11"]
