@@ -36,6 +36,7 @@ EXAMPLES = 20_000  # labelled documents used at most
 COMMON = 0.08  # share of the examples from which on a term is bounded by block
 BLOCK = 256  # examples in a block
 BATCH = 64  # texts compared at a time
+PART = 1 << 18  # postings weighed at a time
 WORDS = re.compile(r"\w+").findall
 
 
@@ -67,18 +68,32 @@ class ExampleIndex:
 
     def __init__(self, example: np.ndarray, term: np.ndarray, count: np.ndarray, labels: np.ndarray, ids: list, idf: np.ndarray, near: int = 25):
         self.labels, self.ids, self.idf, self.near = labels, ids, idf, near
-        order = np.argsort(term, kind="stable")
-        example, term = example[order], term[order]
+        if (term[1:] < term[:-1]).any():
+            order = np.argsort(term, kind="stable")
+            example, term, count = example[order], term[order], count[order]
         n, size = len(ids), np.bincount(term, minlength=len(idf))
-        weight = (1 + np.log(count[order].astype(float))) * idf[term]
-        weight /= np.sqrt(np.bincount(example, weight**2, n))[example]
         common = size > COMMON * n
         self.column = np.where(common, np.cumsum(common) - 1, -1)
-        at = self.column[term]
         self.blocks = np.zeros((-(-n // BLOCK), int(common.sum()), BLOCK))
-        self.blocks[example[at >= 0] // BLOCK, at[at >= 0], example[at >= 0] % BLOCK] = weight[at >= 0]
+        rare = int(size[~common].sum())
+        self.example, self.weight = np.zeros(rare, np.int32), np.zeros(rare)
+        # Every task that asks for neighbours builds this index, so it goes in parts that need little memory.
+        parts = [slice(at, at + PART) for at in range(0, len(term), PART)]
+
+        def weights(part: slice) -> np.ndarray:
+            return (1 + np.log(count[part].astype(float))) * idf[term[part]]
+
+        length, done = np.zeros(n), 0
+        for part in parts:
+            np.add.at(length, example[part], weights(part) ** 2)
+        length = np.sqrt(length)
+        for part in parts:
+            e, at = example[part], self.column[term[part]]
+            w, known = weights(part) / length[e], at >= 0
+            self.blocks[e[known] // BLOCK, at[known], e[known] % BLOCK] = w[known]
+            end = done + len(e) - int(known.sum())
+            self.example[done:end], self.weight[done:end], done = e[~known], w[~known], end
         self.most = self.blocks.max(2, initial=0).T
-        self.example, self.weight = example[at < 0], weight[at < 0]
         self.start = np.concatenate([[0], np.cumsum(np.where(common, 0, size))])
 
     def unit(self, counts: dict[int, int], unseen: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
@@ -158,8 +173,10 @@ class LabelledExamples:
 
     def __setstate__(self, state: tuple) -> None:
         hashes, size, example, count, labels, ids = state
-        term = np.repeat(np.arange(len(hashes)), size)
-        toxic = np.bincount(term, labels[example], len(hashes))
+        term = np.repeat(np.arange(len(hashes), dtype=np.int32), size)
+        toxic = np.zeros(len(hashes))
+        for at in range(0, len(term), PART):
+            np.add.at(toxic, term[at : at + PART], labels[example[at : at + PART]])
         weights = term_weights(toxic, size - toxic, int(labels.sum()), int(len(labels) - labels.sum()))
         self.unseen = float(weights[size == size.min()].mean())  # a new word weighs as much as the rarest known ones
         self.vocabulary, self.prior = Vocabulary(hashes), prior(labels)

@@ -1,5 +1,8 @@
 """Texts and labels here are made up for the tests."""
 
+import pickle
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -29,6 +32,21 @@ def test_search_equals_brute_force():
         assert got == [w for w in want if w > 0]
 
 
+def test_index_is_built_in_little_memory():
+    rng = np.random.default_rng(8)
+    size = np.full(20_000, 50, np.int32)
+    example = rng.integers(0, 5000, size.sum()).astype(np.int32)
+    held = pickle.dumps(tx.LabelledExamples(np.arange(20_000), size, example, np.ones(len(example), np.int32), np.arange(5000) % 2.0, list(range(5000))))
+    tracemalloc.start()
+    try:
+        kept = pickle.loads(held)
+        now, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(kept.index.example) == len(example)
+    assert most - now < 32 * len(example)
+
+
 def test_blocks_that_cannot_hold_a_near_example_are_passed_over():
     rng = np.random.default_rng(6)
     own = [{int(t): 1 for t in rng.choice(8, 6, replace=False) + 8 * (i // 512)} for i in range(4096)]
