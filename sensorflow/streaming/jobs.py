@@ -142,9 +142,11 @@ def start_log_query(
     ``keep`` names columns of the records to store besides those of the log, and
     ``first_shard`` is the number from which the ids of the rows count shards.
     """
+    records = decode_all(feed.select(*ENVELOPE_COLUMNS))
+    if "payload" not in keep:  # only the quarantine stores payloads
+        records = records.withColumn("payload", F.when(F.col("_reason").isNotNull(), F.col("payload")))
     writer = (
-        decode_all(feed.select(*ENVELOPE_COLUMNS))
-        .writeStream.foreachBatch(_log_writer(root, quarantine, strict, on_written, keep, first_shard))
+        records.writeStream.foreachBatch(_log_writer(root, quarantine, strict, on_written, keep, first_shard))
         .option("checkpointLocation", checkpoint_dir(root, "log"))
         .queryName(f"reading_log_{uuid.uuid4().hex[:8]}")
     )
@@ -173,7 +175,8 @@ def run_minutes(spark: SparkSession, feed: DataFrame, root: str, size: str = "1
     input that lands later is added by the next run.
     """
     (
-        decode_all(feed.select(*ENVELOPE_COLUMNS))
+        decode_all(feed.select(*ENVELOPE_COLUMNS), names=("sensor_type", "value"))
+        .drop("payload")
         .writeStream.foreachBatch(_minute_writer(root, size, on_written))
         .option("checkpointLocation", checkpoint_dir(root, "minutes"))
         .trigger(availableNow=True)

@@ -97,3 +97,20 @@ def test_temperature_key_fits(spark):
     tb.write_batch(spark.createDataFrame([("temperature", 1.0, dt.datetime(2024, 1, 1))], tb.LATEST_AVG_SCHEMA),
                    tb.table_dir(root, tb.LATEST_AVG), 1)
     assert tb.latest_view(spark, tb.table_dir(root, tb.LATEST_AVG), tb.LATEST_AVG_SCHEMA).first().sensor_type == "temperature"
+
+
+def test_batches_hold_only_what_their_tables_store(spark, tmp_path, monkeypatch):
+    """Payloads are kept for the quarantine alone."""
+    root, src, held, unseen = new_run_dir(spark, "narrow"), str(tmp_path / "feed"), {}, tb.unseen
+
+    def spy(batch, ledger, *more):
+        held[ledger.rsplit("_", 1)[1]] = batch.filter("payload is not null").count() if "payload" in batch.columns else 0
+        return unseen(batch, ledger, *more)
+
+    monkeypatch.setattr(tb, "unseen", spy)
+    feed = reading_rows(spark, GOLDEN)
+    broken = feed.limit(1).withColumn("seq", F.lit("broken")).withColumn("payload", F.lit("{").cast("binary"))  # made up
+    feed.unionByName(broken).coalesce(1).write.parquet(src)
+    jobs.run_fanout(spark, spark.readStream.schema(feed.schema).parquet(src), root)
+    assert held == {"log": 1, "minutes": 0}
+    assert [bytes(r.payload) for r in jobs.read_quarantine(spark, root).collect()] == [b"{"]
