@@ -15,13 +15,11 @@ hashes, so what passes through the driver is small integers.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
@@ -35,7 +33,7 @@ from sensorflow.sources.tables import read_table
 EXAMPLES = 20_000  # labelled documents used at most
 COMMON = 0.08  # share of the examples from which on a term is bounded by block
 BLOCK = 256  # examples in a block
-BATCH = 64  # texts compared at a time
+BATCH = 128  # texts compared at a time
 PART = 1 << 18  # postings weighed at a time
 WORDS = re.compile(r"\w+").findall
 
@@ -44,19 +42,17 @@ def word_hash(word: str) -> int:
     return xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) >> 1
 
 
-class Vocabulary(dict):
-    """Word to number of its term, -1 if no example holds it; a bounded store of words looked up."""
+class Vocabulary:
+    """The words of the examples, by their hashes. No word is remembered, so a process stays small."""
 
     def __init__(self, hashes: np.ndarray):
         self.hashes = hashes
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        h = word_hash(word)
-        at = int(np.searchsorted(self.hashes, h))
-        self[word] = term = at if at < len(self.hashes) and self.hashes[at] == h else -1
-        return term
+    def terms(self, words: Collection[str]) -> np.ndarray:
+        """Number of the term of each word, -1 if no example holds it."""
+        found = np.fromiter(map(word_hash, words), np.int64, len(words))
+        at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == found, at, -1)
 
 
 class ExampleIndex:
@@ -143,7 +139,7 @@ class ExampleIndex:
         for k, (score, least) in enumerate(zip(*self.scores(units, self.near + (skip is not None)), strict=True)):
             if skip is not None:
                 score[skip[k]] = 0
-            best = np.flatnonzero((score >= least) & (score > 0))
+            best = np.flatnonzero(score >= max(least, np.finfo(float).tiny))
             best = best[np.lexsort((best, -score[best]))][: self.near]
             out.append(list(zip(score[best].tolist(), best.tolist(), strict=True)))
         return out
@@ -187,15 +183,17 @@ class LabelledExamples:
         total = sum(s for s, _ in near)
         return (0.25 * self.prior + sum(s * self.index.labels[i] for s, i in near)) / (0.25 + total) if near else self.prior
 
-    def terms(self, text: str | None) -> tuple[dict[int, int], float]:
-        """Counts of the known words, and the squared length of the others."""
-        known, unseen = {}, 0.0
-        for word, n in Counter(WORDS((text or "").lower())).items():
-            term = self.vocabulary[word]
-            if term < 0:
-                unseen += ((1 + math.log(n)) * self.unseen) ** 2
-            else:
-                known[term] = n
+    def terms(self, texts: Sequence[str | None]) -> tuple[list[dict[int, int]], list[float]]:
+        """For each text the counts of its known words, and the squared length of the others."""
+        counts = [Counter(WORDS((t or "").lower())) for t in texts]
+        words = list(set().union(*counts))
+        term = dict(zip(words, self.vocabulary.terms(words).tolist(), strict=True))
+        known, unseen = [], []
+        for c in counts:
+            found = dict(zip(map(term.__getitem__, c), c.values(), strict=True))
+            new = np.array([n for w, n in c.items() if term[w] < 0]) if found.pop(-1, 0) else np.zeros(0)
+            known.append(found)
+            unseen.append(float(np.sum((1 + np.log(new)) ** 2)) * self.unseen**2)
         return known, unseen
 
 
@@ -220,13 +218,13 @@ class ToxicityModel:
                 pools[-1] = [pools[-1][0] + v, pools[-1][1] + y, pools[-1][2] + n]
         self.knots = np.array([[v / n, (y + 0.5) / (n + 1)] for v, y, n in pools] or [[0.0, 0.0], [1.0, 1.0]])
 
-    def score(self, texts: Sequence[str | None]) -> list[tuple[float, list[tuple]]]:
+    def score(self, texts: pa.Array) -> list[tuple[float, list[tuple]]]:
         """For each text a score from 0 to 1, and the nearest examples as ``(id, similarity, label)``."""
         if self.examples is None:
             return [(self.prior, [])] * len(texts)
         held, out = self.examples.value, []
         for at in range(0, len(texts), BATCH):
-            known, unseen = zip(*map(held.terms, texts[at : at + BATCH]), strict=True)
+            known, unseen = held.terms(texts[at : at + BATCH].to_pylist())
             for near in held.index.nearest(known, unseen=unseen):
                 score = float(np.interp(held.vote(near), *self.knots.T)) if near else self.prior
                 out.append((score, [(held.index.ids[i], s, int(held.index.labels[i])) for s, i in near[:3]]))
@@ -303,7 +301,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            out = model.score(b.column(1).to_pylist())
+            out = model.score(b.column(1))
             ids = b.schema.field(0).type
             evidence = pa.array([[dict(zip(("doc_id", "similarity", "label"), x, strict=True)) for x in e] for _, e in out], pa.list_(pa.struct([("doc_id", ids), ("similarity", pa.float64()), ("label", pa.int32())])))
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array([s for s, _ in out], pa.float64()), evidence], ["id", "score", "evidence"])
@@ -316,9 +314,9 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.5, tex
     """``docs`` without the rows that score ``least`` or more; columns stay as they are."""
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("double")
-    def scored(text: pd.Series) -> pd.Series:
-        return pd.Series([s for s, _ in model.score(text.tolist())], dtype=float)
+    @F.arrow_udf("double")
+    def scored(text: pa.Array) -> pa.Array:
+        return pa.array([s for s, _ in model.score(text)], pa.float64())
 
     return docs.filter(scored(F.col(text_col)) < least)
 

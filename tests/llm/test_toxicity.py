@@ -59,6 +59,17 @@ def test_blocks_that_cannot_hold_a_near_example_are_passed_over():
         assert [round(s, 9) for s, _ in found] == want
 
 
+def test_looking_up_words_keeps_none_of_them():
+    held = pickle.loads(pickle.dumps(tx.LabelledExamples(np.arange(10), np.ones(10, np.int32), np.arange(10, dtype=np.int32), np.ones(10, np.int32), np.arange(10) % 2.0, list(range(10)))))
+    tracemalloc.start()
+    try:
+        for i in range(100):
+            held.terms([" ".join(f"w{i}x{k}" for k in range(1000))])
+        assert tracemalloc.get_traced_memory()[0] < 2e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_scores_held_out_documents(spark):
     rng = np.random.default_rng(1)
     plain, bad = [f"w{i}" for i in range(300)], ["nasty", "vile", "rotten"]
