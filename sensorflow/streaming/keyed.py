@@ -1,7 +1,9 @@
 """State per key on streams of readings in arrival order.
 
-Each job keeps a small state per device or site in Spark's state store and gets a key's
-new readings sorted. Since a micro-batch never holds readings from before an earlier one
+Each job keeps a small state per device or site; every micro-batch writes it beside its
+rows, for the next one. Spark sorts the new readings by key and time, and a task takes them up a few
+thousand at a time, so a busy device needs no more memory than any other. Since a
+micro-batch never holds readings from before an earlier one
 (:mod:`sensorflow.streaming.arrival`), the results are those of one pass over all
 readings, however the stream was cut and whether or not it was restarted.
 """
@@ -17,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from sensorflow.schemas import RECORD_KEY
 from sensorflow.session import ship_package
@@ -27,42 +29,88 @@ from sensorflow.streaming.jobs import checkpoint_dir
 ORDER = ["arrival_ts", *RECORD_KEY]
 READING_OF_DEVICE = "stream string, shard string, seq string, device_id string, arrival_ts timestamp, value float"
 
-# From a key, its sorted new readings and its state to rows and the new state. States are
-# what JSON can hold; a new key has None.
+# From a key, some of its new readings in order and its state to rows and the new state.
+# States are what JSON can hold; a new key has None.
 Advance = Callable[[tuple, pd.DataFrame, object], tuple[pd.DataFrame, object]]
+STATE = "_state"
 
 
-def with_state(readings: DataFrame, key: list[str], advance: Advance, schema: str) -> DataFrame:
-    """Rows that ``advance`` makes from each key's readings. Readings with a null key are left out."""
-    ship_package(readings.sparkSession)
+class Keyed(NamedTuple):
+    """A job with a state per key over a stream of readings; :func:`run_with_state` runs it.
+
+    Readings with a null key are left out.
+    """
 
-    def run(group: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(parts)).sort_values(ORDER, ignore_index=True)
-        out, new = advance(group, rows, json.loads(state.get[0]) if state.exists else None)
-        state.update((json.dumps(new),))
-        if len(out):
-            yield out
+    readings: DataFrame
+    key: list[str]
+    advance: Advance
 
-    return readings.dropna(subset=key).groupBy(*key).applyInPandasWithState(run, schema, "state string", "append", GroupStateTimeout.NoTimeout)
 
+def advance_all(new: DataFrame, before: DataFrame, job: Keyed, schema: T.StructType) -> DataFrame:
+    """Rows of ``schema`` from the new readings, and the state of each key in rows that have :data:`STATE`.
 
-def run_with_state(rows: DataFrame, root: str, name: str, schema: str) -> DataFrame:
-    """Append the rows of a stateful stream to the table ``name`` until the input is used up; read it."""
-    path = tb.table_dir(root, name)
+    ``before`` has the columns of the key and :data:`STATE`, one row per key seen so far.
+    """
+    key, advance = job.key, job.advance
+    kept = [f"_{k}" for k in key]
+
+    def states(of: list[tuple]) -> pd.DataFrame:
+        rows = [(*[None] * len(schema), *group, json.dumps(state)) for *group, state in of]
+        return pd.DataFrame(rows, columns=[*schema.names, *kept, STATE], dtype=object)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, None
+        for rows in batches:
+            found, done = [], []
+            starts = np.flatnonzero((rows[key] != rows[key].shift()).any(axis=1)).tolist()
+            for a, b in zip(starts, [*starts[1:], len(rows)], strict=True):
+                part = rows.iloc[a:b]
+                group = tuple(part[key].iloc[0].tolist())
+                if group != current:
+                    done += [(*current, state)] if current else []
+                    current, state = group, None
+                if part[STATE].iloc[0] is not None:
+                    state, part = json.loads(part[STATE].iloc[0]), part.iloc[1:]
+                if len(part):
+                    out, state = advance(group, part, state)
+                    found += [out[schema.names]] if len(out) else []
+            if found:
+                yield pd.concat(found, ignore_index=True).assign(**dict.fromkeys([*kept, STATE]))
+            if done:
+                yield states(done)
+        if current:
+            yield states([(*current, state)])
+
+    rows = new.dropna(subset=key).withColumn(STATE, F.lit(None).cast("string")).unionByName(before, allowMissingColumns=True)
+    # The state of a key comes before its readings.
+    ordered = rows.repartition(*key).sortWithinPartitions(*key, F.col(STATE).isNull(), *[F.col(c).asc_nulls_last() for c in ORDER])
+    fields = [T.StructField(f"_{k}", new.schema[k].dataType) for k in key]
+    return ordered.mapInPandas(run, T.StructType([*schema.fields, *fields, T.StructField(STATE, T.StringType())]))
+
+
+def run_with_state(job: Keyed, root: str, name: str, schema: str) -> DataFrame:
+    """Append the rows of a job to the table ``name`` until its input is used up; read it."""
+    spark: SparkSession = job.readings.sparkSession
+    ship_package(spark)
+    path, columns = tb.table_dir(root, name), T.StructType.fromDDL(schema)
+    states = [T.StructField(f"_{k}", job.readings.schema[k].dataType) for k in job.key]
+    full = T.StructType([*columns.fields, *states, T.StructField(STATE, T.StringType()), T.StructField(tb.BATCH_COL, T.LongType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tb.write_batch(batch, path, batch_id)
+        rows = spark.read.schema(full).parquet(path) if tb.path_exists(spark, path) else spark.createDataFrame([], full)
+        before = rows.filter((F.col(tb.BATCH_COL) == batch_id - 1) & F.col(STATE).isNotNull())
+        before = before.select(*[F.col(f"_{k}").alias(k) for k in job.key], STATE)
+        tb.write_batch(advance_all(batch, before, job, columns), path, batch_id)
 
-    query = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir(root, name)).trigger(availableNow=True).start()
+    query = job.readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir(root, name)).trigger(availableNow=True).start()
     query.awaitTermination()
-    spark: SparkSession = rows.sparkSession
-    return spark.read.schema(f"{schema}, {tb.BATCH_COL} long").parquet(path).drop(tb.BATCH_COL)
+    return spark.read.schema(full).parquet(path).filter(F.col(STATE).isNull()).select(columns.names)
 
 
 # --- running values -------------------------------------------------------------
 
 
-def running_stats(readings: DataFrame) -> DataFrame:
+def running_stats(readings: DataFrame) -> Keyed:
     """Running count and mean of each device's readings; see :data:`RUNNING_STATS`."""
 
     def advance(key: tuple, rows: pd.DataFrame, state: list | None) -> tuple[pd.DataFrame, list]:
@@ -71,13 +119,13 @@ def running_stats(readings: DataFrame) -> DataFrame:
         totals = total + np.cumsum(rows["value"].to_numpy(float))
         return rows.assign(running_count=counts, running_mean=totals / counts), [int(counts[-1]), float(totals[-1])]
 
-    return with_state(readings.select(*RECORD_KEY, "device_id", "arrival_ts", "value"), ["device_id"], advance, RUNNING_STATS)
+    return Keyed(readings.select(*RECORD_KEY, "device_id", "arrival_ts", "value"), ["device_id"], advance)
 
 
 RUNNING_STATS = f"{READING_OF_DEVICE}, running_count long, running_mean double"
 
 
-def moving_average(readings: DataFrame, alpha: float = 0.2) -> DataFrame:
+def moving_average(readings: DataFrame, alpha: float = 0.2) -> Keyed:
     """Exponentially weighted moving average of each device's finite readings."""
 
     def advance(key: tuple, rows: pd.DataFrame, last: float | None) -> tuple[pd.DataFrame, float]:
@@ -88,7 +136,7 @@ def moving_average(readings: DataFrame, alpha: float = 0.2) -> DataFrame:
         return rows.assign(ewma=out), last
 
     finite = readings.filter(F.abs("value") < float("inf")).select(*RECORD_KEY, "device_id", "arrival_ts", "value")
-    return with_state(finite, ["device_id"], advance, MOVING_AVERAGE)
+    return Keyed(finite, ["device_id"], advance)
 
 
 MOVING_AVERAGE = f"{READING_OF_DEVICE}, ewma double"
@@ -97,7 +145,7 @@ MOVING_AVERAGE = f"{READING_OF_DEVICE}, ewma double"
 # --- three rising readings ----------------------------------------------------------
 
 
-def rising_readings(readings: DataFrame, within_s: int = 600) -> DataFrame:
+def rising_readings(readings: DataFrame, within_s: int = 600) -> Keyed:
     """Three adjacent readings of a device that strictly rise within ``within_s`` seconds."""
 
     def advance(key: tuple, rows: pd.DataFrame, state: list | None) -> tuple[pd.DataFrame, list]:
@@ -107,7 +155,7 @@ def rising_readings(readings: DataFrame, within_s: int = 600) -> DataFrame:
         out = pd.DataFrame(found, columns=[*RECORD_KEY, "device_id", "start_ts", "end_ts", "v1", "v2", "v3"])
         return out.assign(start_ts=pd.to_datetime(out["start_ts"]), end_ts=pd.to_datetime(out["end_ts"])), seen[-2:]
 
-    return with_state(readings.select(*RECORD_KEY, "device_id", "arrival_ts", "value"), ["device_id"], advance, RISING_READINGS)
+    return Keyed(readings.select(*RECORD_KEY, "device_id", "arrival_ts", "value"), ["device_id"], advance)
 
 
 RISING_READINGS = "stream string, shard string, seq string, device_id string, start_ts timestamp, end_ts timestamp, v1 float, v2 float, v3 float"
@@ -119,7 +167,7 @@ NORMAL_RANGES = {"temperature": (18.0, 25.0), "humidity": (3.0, 70.0), "energy":
 ALERTS = "stream string, shard string, seq string, device_id string, sensor_type string, opened_at timestamp, closed_at timestamp, readings long, min_value float, max_value float"
 
 
-def alert_events(readings: DataFrame, ranges: dict[str, tuple[float, float]] = NORMAL_RANGES) -> DataFrame:
+def alert_events(readings: DataFrame, ranges: dict[str, tuple[float, float]] = NORMAL_RANGES) -> Keyed:
     """An event when an alert opens, when it has grown, and when it closes.
 
     An alert spans adjacent readings of one device and sensor type outside the type's
@@ -146,7 +194,7 @@ def alert_events(readings: DataFrame, ranges: dict[str, tuple[float, float]] = N
         return out.assign(device_id=key[0], sensor_type=key[1]), alert
 
     known = readings.filter(F.col("sensor_type").isin(list(ranges))).select(*RECORD_KEY, "device_id", "sensor_type", "arrival_ts", "value")
-    return with_state(known, ["device_id", "sensor_type"], advance, ALERTS)
+    return Keyed(known, ["device_id", "sensor_type"], advance)
 
 
 def current_alerts(events: DataFrame) -> DataFrame:
@@ -232,7 +280,7 @@ def _columns_for(readings: DataFrame, pattern: Pattern) -> DataFrame:
     return readings.select(*dict.fromkeys([*RECORD_KEY, pattern.key, "arrival_ts", "sensor_type", "value"]))
 
 
-def find_pattern(readings: DataFrame, pattern: Pattern) -> DataFrame:
+def find_pattern(readings: DataFrame, pattern: Pattern) -> Keyed:
     """Matches of a pattern of two or more steps on a stream; attempts are kept across batches."""
 
     def advance(key: tuple, rows: pd.DataFrame, waiting: list | None) -> tuple[pd.DataFrame, list]:
@@ -242,7 +290,7 @@ def find_pattern(readings: DataFrame, pattern: Pattern) -> DataFrame:
         kept = [sorted(a for a in heap if a[1] >= oldest) for heap in waiting]  # a sorted list is a heap
         return out, kept
 
-    return with_state(_columns_for(readings, pattern), [pattern.key], advance, MATCHES)
+    return Keyed(_columns_for(readings, pattern), [pattern.key], advance)
 
 
 def find_pattern_in_table(readings: DataFrame, pattern: Pattern) -> DataFrame:

@@ -6,6 +6,7 @@ import time
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from helpers import at, reading_rows
 from sensorflow.operators import joins, readings, stateful, windows
@@ -224,3 +225,19 @@ def test_records_of_one_file_are_dealt_to_many_tasks(spark, feed, monkeypatch):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert 0 < max(sizes) < sum(sizes) / 2
+
+
+def test_a_busy_device_is_read_in_parts(spark):
+    size = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    rows = spark.range(3 * size).select(F.lit("s").alias("stream"), F.lit("0").alias("shard"), F.col("id").cast("string").alias("seq"), F.lit("busy").alias("device_id"), F.timestamp_seconds("id").alias("arrival_ts"))
+
+    def advance(key, part, state):
+        last = part["arrival_ts"].iloc[-1].timestamp()
+        return part.tail(1).assign(many=len(part), later=part["arrival_ts"].iloc[0].timestamp() > (state or -1)), last
+
+    job = keyed.Keyed(rows, ["device_id"], advance)
+    before = spark.createDataFrame([("busy", "-1"), ("quiet", "5")], f"device_id string, {keyed.STATE} string")
+    got = keyed.advance_all(rows, before, job, T.StructType.fromDDL("many long, later boolean")).collect()
+    parts = [r for r in got if r[keyed.STATE] is None]
+    assert sum(r.many for r in parts) == 3 * size and max(r.many for r in parts) <= size and all(r.later for r in parts)
+    assert {r._device_id: float(r[keyed.STATE]) for r in got if r[keyed.STATE]} == {"busy": 3 * size - 1, "quiet": 5}
