@@ -2,7 +2,9 @@
 
 The job runs twice over the same input. The second run is stopped once per output table,
 after a batch has been written there and before it is committed, and started again from
-its own checkpoint. Then the tables of both runs are compared row by row.
+its own checkpoint. Until a query has been stopped for all of its tables it can take the
+feed in small batches, so that little has to be written again. Then the tables of both
+runs are compared row by row.
 """
 
 from __future__ import annotations
@@ -37,17 +39,28 @@ class KillOnce:
                 raise Killed(table)
 
 
-def run_with_kills(spark: SparkSession, feed: DataFrame, root: str, existing: DataFrame | None) -> dict[str, int]:
-    """Run the job until the input is used up, killed once per table; rows that were written again."""
+def run_with_kills(spark: SparkSession, feed: DataFrame, root: str, existing: DataFrame | None, first: DataFrame | None = None) -> dict[str, int]:
+    """Run the job until the input is used up, killed once per table; rows that were written again.
+
+    ``first`` is the feed as a query takes it while it still has to be killed.
+    """
     kill = KillOnce(spark, root)
-    while True:
-        killed = len(kill.replayed)
-        try:
-            jobs.run_fanout(spark, feed, root, existing, on_written=kill)
-            return kill.replayed
-        except StreamingQueryException:
-            if len(kill.replayed) == killed:  # not stopped by the drill
-                raise
+    queries = (
+        ({tb.LOG, tb.QUARANTINE}, lambda rows: jobs.start_log_query(rows, root, on_written=kill).awaitTermination()),
+        ({tb.LATEST_AVG, tb.LATEST_COUNT}, lambda rows: jobs.run_minutes(spark, rows, root, on_written=kill)),
+    )
+    for tables, run in queries:
+        ended = False
+        while not ended:
+            killed = len(kill.replayed)
+            jobs.prepare_tables(spark, root, existing)
+            try:
+                run(feed if first is None or tables <= kill.replayed.keys() else first)
+                ended = True
+            except StreamingQueryException:
+                if len(kill.replayed) == killed:  # not stopped by the drill
+                    raise
+    return kill.replayed
 
 
 def current_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -58,23 +71,32 @@ def current_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
     return tb.read_rows(spark, path, tb.SCHEMAS[table]).drop("id")
 
 
-def lacking(a: DataFrame, b: DataFrame) -> DataFrame:
+def lacking(a: DataFrame, b: DataFrame) -> int:
     """The number of rows that only ``a`` has; averages may differ by 1e-9."""
-    if "avg_value" not in a.columns:
-        return a.exceptAll(b).agg(F.count("*"))
     b = b.withColumnsRenamed({c: f"other_{c}" for c in b.columns})
     same = [F.col(c).eqNullSafe(F.col(f"other_{c}")) for c in a.columns if c != "avg_value"]
     close = F.abs(F.col("avg_value") - F.col("other_avg_value")) <= 1e-9
-    return a.join(b, reduce(lambda x, y: x & y, [*same, close | F.col("avg_value").eqNullSafe(F.col("other_avg_value"))]), "left_anti").agg(F.count("*"))
+    return a.join(b, reduce(lambda x, y: x & y, [*same, close | F.col("avg_value").eqNullSafe(F.col("other_avg_value"))]), "left_anti").count()
+
+
+def compare(a: DataFrame, b: DataFrame) -> tuple[int, int, int, int]:
+    """Rows of ``a`` and of ``b``, and how many only ``a`` and only ``b`` has."""
+    if "avg_value" in a.columns:  # one row per sensor type
+        return a.count(), b.count(), lacking(a, b), lacking(b, a)
+    both = a.withColumn("_in_a", F.lit(1)).unionByName(b.withColumn("_in_a", F.lit(0)))
+    counts = both.groupBy(*a.columns).agg(F.sum("_in_a").alias("a"), F.sum(1 - F.col("_in_a")).alias("b"))
+    more = F.col("a") - F.col("b")
+    sums = counts.agg(F.sum("a"), F.sum("b"), F.sum(F.greatest(more, F.lit(0))), F.sum(F.greatest(-more, F.lit(0)))).first()
+    return tuple(n or 0 for n in sums)
+
 
+def recovery_drill(spark: SparkSession, feed: DataFrame, root: str, existing: DataFrame | None = None, first: DataFrame | None = None) -> DataFrame:
+    """Per output table: its rows after a clean and after a killed run, and how these differ.
 
-def recovery_drill(spark: SparkSession, feed: DataFrame, root: str, existing: DataFrame | None = None) -> DataFrame:
-    """Per output table: its rows after a clean and after a killed run, and how these differ."""
+    ``first`` is the same feed in smaller batches; see :func:`run_with_kills`.
+    """
     clean, recovered = f"{root}/clean", f"{root}/recovered"
     jobs.run_fanout(spark, feed, clean, existing)
-    replayed = run_with_kills(spark, feed, recovered, existing)
-    rows = []
-    for table in TABLES:
-        a, b = current_rows(spark, clean, table), current_rows(spark, recovered, table)
-        rows.append((table, a.count(), b.count(), lacking(a, b).first()[0], lacking(b, a).first()[0], replayed.get(table, 0)))
+    replayed = run_with_kills(spark, feed, recovered, existing, first)
+    rows = [(table, *compare(current_rows(spark, clean, table), current_rows(spark, recovered, table)), replayed.get(table, 0)) for table in TABLES]
     return spark.createDataFrame(rows, "table_name string, clean_rows long, recovered_rows long, missing long, extra long, replayed long")
