@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorflow.llm.remembered import remembered
 from sensorflow.session import checkpoint_root, ship_package
 from sensorflow.sources.tables import read_table
 
@@ -40,12 +41,9 @@ class Buckets(dict):
         return bucket
 
 
-_buckets = Buckets()
-
-
 def hashed(text: str | None) -> np.ndarray:
     words = TOKENS(text or "")
-    return np.fromiter(map(_buckets.__getitem__, words), np.int32, len(words))
+    return np.fromiter(map(remembered(Buckets).__getitem__, words), np.int32, len(words))
 
 
 class DomainModel:

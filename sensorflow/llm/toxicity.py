@@ -26,6 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.llm.remembered import forget
 from sensorflow.llm.scratch import Scratch
 from sensorflow.session import ship_package
 from sensorflow.sources.tables import read_table
@@ -168,6 +169,7 @@ class LabelledExamples:
         return self.state
 
     def __setstate__(self, state: tuple) -> None:
+        forget()  # the index needs the room that words of earlier steps take
         hashes, size, example, count, labels, ids = state
         term = np.repeat(np.arange(len(hashes), dtype=np.int32), size)
         toxic = np.zeros(len(hashes))

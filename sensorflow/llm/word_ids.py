@@ -13,6 +13,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from sensorflow.llm.remembered import remembered
+
 PUNCTUATION = frozenset(".,;:!?|")
 
 
@@ -71,11 +73,6 @@ class WordIds:
         return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
 
 
-_loaded: dict[str, WordIds] = {}
-
-
 def word_ids(path: str) -> WordIds:
-    """One encoder per Python worker; its stored words serve later tasks too."""
-    if path not in _loaded:
-        _loaded[path] = WordIds(path)
-    return _loaded[path]
+    """The encoder of a Python worker; its stored words serve later tasks too."""
+    return remembered(WordIds, path)

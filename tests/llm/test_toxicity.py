@@ -2,11 +2,14 @@
 
 import pickle
 import tracemalloc
+import weakref
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from sensorflow.llm import shingle_join
 from sensorflow.llm import toxicity as tx
+from sensorflow.llm.remembered import remembered
 
 
 def unit_cosine(a, b, idf):
@@ -107,3 +110,12 @@ def test_finds_toxic_documents_of_a_small_language(spark):
     small = docs.filter(tx.held_out() & (F.col("doc_id") % 10 == 0))
     got = {r.doc_id: r.score >= 0.5 for r in tx.score(small, model).collect()}
     assert len(got) > 40 and got == {i: i % 100 == 0 for i in got}
+
+
+def test_index_takes_the_place_of_words_remembered_before():
+    shingle_join.shingles("one two three", 2)
+    words = weakref.ref(remembered(shingle_join.WordHashes))
+    assert len(words()) == 3
+    one = np.ones(1, np.int32)
+    pickle.loads(pickle.dumps(tx.LabelledExamples(np.ones(1, np.int64), one, one - 1, one, np.ones(1), [1])))
+    assert words() is None
