@@ -60,7 +60,8 @@ class ExampleIndex:
     """Unit TF-IDF vectors of examples: posting lists for rare terms, blocks with upper bounds for common ones.
 
     Built from the ``count`` of each ``term`` in each ``example``. The bounds are close
-    if examples that follow each other are alike.
+    if examples that follow each other are alike. Posting lists keep counts in few bytes,
+    since every Python worker holds an index; weights follow from them when they are needed.
     """
 
     def __init__(self, example: np.ndarray, term: np.ndarray, count: np.ndarray, labels: np.ndarray, ids: list, idf: np.ndarray, near: int = 25):
@@ -73,23 +74,23 @@ class ExampleIndex:
         self.column = np.where(common, np.cumsum(common) - 1, -1)
         self.blocks = np.zeros((-(-n // BLOCK), int(common.sum()), BLOCK))
         rare = int(size[~common].sum())
-        self.example, self.weight = np.zeros(rare, np.int32), np.zeros(rare)
+        counts = np.unique(count)
+        self.frequency = 1 + np.log(counts.astype(float))
+        self.example, self.count = np.zeros(rare, np.min_scalar_type(n)), np.zeros(rare, np.min_scalar_type(len(counts)))
         # Every task that asks for neighbours builds this index, so it goes in parts that need little memory.
         parts = [slice(at, at + PART) for at in range(0, len(term), PART)]
 
-        def weights(part: slice) -> np.ndarray:
-            return (1 + np.log(count[part].astype(float))) * idf[term[part]]
-
-        length, done = np.zeros(n), 0
+        length, done = np.zeros(len(self.blocks) * BLOCK), 0
         for part in parts:
-            np.add.at(length, example[part], weights(part) ** 2)
-        length = np.sqrt(length)
+            np.add.at(length, example[part], (self.frequency[np.searchsorted(counts, count[part])] * idf[term[part]]) ** 2)
+        self.scale = 1 / np.sqrt(np.where(length > 0, length, 1))
         for part in parts:
-            e, at = example[part], self.column[term[part]]
-            w, known = weights(part) / length[e], at >= 0
-            self.blocks[e[known] // BLOCK, at[known], e[known] % BLOCK] = w[known]
+            e, t, c = example[part].astype(np.intp), term[part], np.searchsorted(counts, count[part])
+            at = self.column[t]
+            known = at >= 0
+            self.blocks[e[known] // BLOCK, at[known], e[known] % BLOCK] = self.frequency[c[known]] * idf[t[known]] * self.scale[e[known]]
             end = done + len(e) - int(known.sum())
-            self.example[done:end], self.weight[done:end], done = e[~known], w[~known], end
+            self.example[done:end], self.count[done:end], done = e[~known], c[~known], end
         self.most = self.blocks.max(2, initial=0).T
         self.start = np.concatenate([[0], np.cumsum(np.where(common, 0, size))])
 
@@ -112,7 +113,8 @@ class ExampleIndex:
             a, size = self.start[terms], self.start[terms + 1] - self.start[terms]
             if total := int(size.sum()):
                 at = np.arange(total) + np.repeat(a - np.cumsum(size) + size, size)
-                out[k] = np.bincount(self.example[at], self.weight[at] * np.repeat(weights, size), out[k].size).reshape(-1, BLOCK)
+                found = np.bincount(self.example[at], self.frequency[self.count[at]] * np.repeat(weights * self.idf[terms], size), out[k].size)
+                out[k] = (found * self.scale).reshape(-1, BLOCK)
         bound = out.max(2) + q @ self.most
 
         def complete(wanted: np.ndarray) -> None:
@@ -163,6 +165,7 @@ class LabelledExamples:
 
     def __init__(self, hashes: np.ndarray, size: np.ndarray, example: np.ndarray, count: np.ndarray, labels: np.ndarray, ids: list):
         """``hashes`` of the words, ascending; each is in ``size`` of the examples, ``count`` times."""
+        example, count = (x.astype(np.min_scalar_type(x.max(initial=0))) for x in (example, count))
         self.state = hashes, size, example, count, labels, ids
 
     def __getstate__(self) -> tuple:

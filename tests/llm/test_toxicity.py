@@ -50,6 +50,16 @@ def test_index_is_built_in_little_memory():
     assert most - now < 32 * len(example)
 
 
+def test_index_keeps_a_few_bytes_for_each_word_of_an_example():
+    rng = np.random.default_rng(8)
+    size = np.full(20_000, 50, np.int32)
+    example = rng.integers(0, 5000, size.sum()).astype(np.int32)
+    held = tx.LabelledExamples(np.arange(20_000), size, example, rng.integers(1, 200, len(example)).astype(np.int32), np.arange(5000) % 2.0, list(range(5000)))
+    index = pickle.loads(pickle.dumps(held)).index
+    assert len(pickle.dumps(held)) < 5 * len(example)
+    assert sum(x.nbytes for x in vars(index).values() if isinstance(x, np.ndarray)) < 5 * len(example)
+
+
 def test_blocks_that_cannot_hold_a_near_example_are_passed_over():
     rng = np.random.default_rng(6)
     own = [{int(t): 1 for t in rng.choice(8, 6, replace=False) + 8 * (i // 512)} for i in range(4096)]
